@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtide import config
 from logtide.functions.urls import classify_url
 from logtide.functions.text import field, split_fields
-from logtide.operators import geo, logclean, logformat, reports
+from logtide.operators import audits, coview, geo, logclean, logformat, reports, sessions, sketches
 from logtide.plans import pipeline
 from logtide.session import new_run_dir
 from logtide.sinks.files import write_by_day, write_parquet, write_text
@@ -142,3 +142,115 @@ def sorted_day_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_article_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views report for articles, in SQL over a temporary view."""
     return reports.sql_kind_views(spark, _access(spark, data_dir), config.DEFAULT_DAY, "article")
+
+
+# ---------------------------------------------------------------- traffic and audits
+
+def daily_kind_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and bytes per content kind and day."""
+    return audits.daily_kind_views(_access(spark, data_dir))
+
+
+def city_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, bytes and distinct clients per city and day."""
+    return audits.city_daily_traffic(_access(spark, data_dir))
+
+
+def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and bytes per hour of each day."""
+    return audits.hourly_traffic_profile(_access(spark, data_dir))
+
+
+def unique_visitors_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct client addresses and hits per video and day."""
+    return audits.unique_visitors_per_video(_access(spark, data_dir))
+
+
+def video_view_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change in hits per video."""
+    return audits.video_view_trend(_access(spark, data_dir))
+
+
+def top_clients_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest client addresses of each day."""
+    return audits.top_clients_per_day(_access(spark, data_dir), 10)
+
+
+def log_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day data-quality counts of the access table."""
+    return audits.log_quality_daily(_access(spark, data_dir))
+
+
+def repeated_access_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access rows that occur more than once."""
+    return audits.repeated_access_rows(_access(spark, data_dir))
+
+
+def video_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos seen per day, and how many of them for the first time."""
+    return audits.video_first_seen(_access(spark, data_dir))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names differing only in case or surrounding spaces."""
+    return audits.city_name_variants(_access(spark, data_dir))
+
+
+def video_views_range_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, bytes and active days per video over the whole span."""
+    return audits.video_views_range_total(_access(spark, data_dir), "20240304", "20240317")
+
+
+def video_city_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's share of a video's daily hits."""
+    return audits.video_city_share(_access(spark, data_dir))
+
+
+def isp_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, bytes and clients per network provider and day."""
+    return audits.isp_daily_views(_access(spark, data_dir), read_table(spark, data_dir, "ip_regions"))
+
+
+def ip_range_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in the address-range table and the hits that fell into them."""
+    return audits.ip_range_gaps(read_table(spark, data_dir, "ip_regions"), _access(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_unique_visitors_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per video and day."""
+    return sketches.approx_unique_visitors(_access(spark, data_dir))
+
+
+def approx_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile response size per day."""
+    return sketches.approx_traffic_quantiles(_access(spark, data_dir))
+
+
+def approx_heavy_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos with at least one percent of a day's video hits."""
+    return sketches.heavy_videos(_access(spark, data_dir), config.DEFAULT_KIND, 0.01)
+
+
+def sampled_daily_hits_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per content kind and day estimated from a one-percent sample."""
+    return sketches.sampled_daily_hits(_access(spark, data_dir), 0.01, 20240304)
+
+
+# ---------------------------------------------------------------- clients and co-viewing
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client visits separated by more than thirty idle minutes."""
+    return sessions.client_sessions(_access(spark, data_dir), 1800)
+
+
+def co_viewed_video_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video pairs watched by one client on one day, in at least three client-days."""
+    return coview.co_viewed_pairs(_access(spark, data_dir), config.DEFAULT_KIND, 3)
+
+
+def video_coview_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centrality score of each video in the co-viewing graph."""
+    pairs = coview.co_viewed_pairs(_access(spark, data_dir), config.DEFAULT_KIND, 3)
+    return coview.coview_rank(pairs)

@@ -107,3 +107,46 @@ def sql_kind_views(spark: SparkSession, access: DataFrame, day: str = config.DEF
     """The views report as SQL over a temporary view, sorted by hits."""
     access.createOrReplaceTempView(view)
     return spark.sql(KIND_VIEWS_SQL.format(view=view), args={"day": day, "kind": kind})
+
+
+# Reference SQL (DuckDB) for the reports with the default day and kind.
+FILTER_DAY_KIND_SQL = """
+SELECT * FROM access_fact WHERE "day" = '20240311' AND cms_type = 'video'
+"""
+
+DAILY_VIDEO_VIEWS_SQL = """
+SELECT "day", cms_id, count(*) AS times FROM access_fact
+WHERE cms_type = 'video' AND "day" IS NOT NULL GROUP BY "day", cms_id
+"""
+
+DAILY_CITY_VIEWS_SQL = """
+SELECT "day", city, cms_id, count(*) AS times FROM access_fact
+WHERE cms_type = 'video' AND "day" IS NOT NULL GROUP BY "day", city, cms_id
+"""
+
+DAILY_VIDEO_TRAFFIC_SQL = """
+SELECT "day", cms_id, CAST(sum(traffic) AS BIGINT) AS traffics FROM access_fact
+WHERE cms_type = 'video' AND "day" IS NOT NULL GROUP BY "day", cms_id
+"""
+
+CITY_VIDEO_RANK_SQL = f"""
+SELECT "day", city, cms_id, times,
+       CAST(row_number() OVER (PARTITION BY "day", city ORDER BY times DESC, cms_id) AS INTEGER) AS times_rank
+FROM ({DAILY_CITY_VIEWS_SQL})
+"""
+
+CITY_TOP_VIDEOS_SQL = f"""
+SELECT "day", cms_id, city, times, times_rank FROM ({CITY_VIDEO_RANK_SQL}) WHERE times_rank <= 3
+"""
+
+SORTED_DAY_TRAFFIC_SQL = """
+SELECT "day", cms_id, CAST(sum(traffic) AS BIGINT) AS traffics FROM access_fact
+WHERE "day" = '20240311' AND cms_type = 'video' GROUP BY "day", cms_id
+ORDER BY traffics DESC, cms_id
+"""
+
+ARTICLE_VIEWS_SQL = """
+SELECT "day", cms_id, count(*) AS times FROM access_fact
+WHERE "day" = '20240311' AND cms_type = 'article' GROUP BY "day", cms_id
+ORDER BY times DESC, cms_id
+"""
