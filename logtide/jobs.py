@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtide import config
 from logtide.functions.urls import classify_url
 from logtide.functions.text import field, split_fields
-from logtide.operators import audits, coview, geo, logclean, logformat, reports, sessions, sketches
+from logtide.operators import audits, coview, geo, logclean, logformat, reports, sessions, sketches, tables
 from logtide.plans import pipeline
 from logtide.session import new_run_dir
 from logtide.sinks.files import write_by_day, write_parquet, write_text
@@ -254,3 +254,43 @@ def video_coview_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centrality score of each video in the co-viewing graph."""
     pairs = coview.co_viewed_pairs(_access(spark, data_dir), config.DEFAULT_KIND, 3)
     return coview.coview_rank(pairs)
+
+
+# ---------------------------------------------------------------- student and info files
+
+def _students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.students(read_table(spark, data_dir, "student_lines").select("value"))
+
+
+def _infos(spark: SparkSession, data_dir: str, from_record: bool = False) -> DataFrame:
+    return tables.infos(read_table(spark, data_dir, "info_lines").select("value"), from_record)
+
+
+def student_name_email_top30(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and email of the first 30 students in name order."""
+    return tables.names_and_emails_first(_students(spark, data_dir), 30)
+
+
+def student_blank_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose name is empty or the text 'null'."""
+    return tables.blank_names(_students(spark, data_dir))
+
+
+def student_names_starting_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose name starts with a capital A."""
+    return tables.names_starting_with(_students(spark, data_dir), "A")
+
+
+def info_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Info lines as a typed (id, name, age) table, schema taken from a record type."""
+    return _infos(spark, data_dir, from_record=True)
+
+
+def info_age_over_30(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People of the info file older than 30."""
+    return tables.older_than(_infos(spark, data_dir), 30)
+
+
+def info_age_over_30_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People of the info file older than 30, selected in SQL."""
+    return tables.older_than_sql(spark, _infos(spark, data_dir), 30)
