@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtide import config
 from logtide.functions.urls import classify_url
 from logtide.functions.text import field, split_fields
-from logtide.operators import audits, coview, geo, logclean, logformat, reports, sessions, sketches, tables
+from logtide.operators import arrivals, audits, coview, geo, logclean, logformat, reports, sessions, sketches, tables
 from logtide.plans import pipeline
 from logtide.session import new_run_dir
 from logtide.sinks.files import write_by_day, write_parquet, write_text
@@ -294,3 +294,18 @@ def info_age_over_30(spark: SparkSession, data_dir: str) -> DataFrame:
 def info_age_over_30_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """People of the info file older than 30, selected in SQL."""
     return tables.older_than_sql(spark, _infos(spark, data_dir), 30)
+
+
+# ---------------------------------------------------------------- deliveries
+
+def dedupe_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with redelivered copies removed, stored as the new raw input."""
+    deduped = arrivals.dedupe_raw_lines(read_table(spark, data_dir, "access_raw"))
+    path = f"{new_run_dir(spark, 'raw-deduped')}/access_raw"
+    deduped.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def late_line_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that received formatted lines more than an hour after they ended."""
+    return arrivals.late_line_days(read_table(spark, data_dir, "access_tsv"), 1.0)
