@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtide import config
 from logtide.functions.urls import classify_url
 from logtide.functions.text import field, split_fields
-from logtide.operators import arrivals, audits, coview, geo, logclean, logformat, reports, sessions, sketches, tables
+from logtide.operators import arrivals, audits, coview, geo, logclean, logformat, models, reports, sessions, sketches, tables
 from logtide.plans import pipeline
 from logtide.session import new_run_dir
 from logtide.sinks.files import write_by_day, write_parquet, write_text
@@ -309,3 +309,37 @@ def dedupe_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_line_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that received formatted lines more than an hour after they ended."""
     return arrivals.late_line_days(read_table(spark, data_dir, "access_tsv"), 1.0)
+
+
+# ---------------------------------------------------------------- models
+
+def bot_client_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot score of every client address, from a model trained on reviewed addresses.
+
+    The model and its hold-out metrics are saved under the run folder.
+    """
+    features = models.client_features(_access(spark, data_dir)).checkpoint()
+    fitted, _ = models.train_bot_classifier(features, read_table(spark, data_dir, "ip_verdicts"))
+    run = new_run_dir(spark, "bot-model")
+    fitted.model.save(f"{run}/model")
+    spark.createDataFrame(
+        [(fitted.auc, fitted.accuracy, fitted.holdout_bots, fitted.holdout_humans)],
+        "holdout_auc double, holdout_accuracy double, holdout_bots int, holdout_humans int",
+    ).write.json(f"{run}/metrics")
+    return models.score_clients(fitted.model, features)
+
+
+def client_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client addresses grouped into behaviour clusters."""
+    features = models.client_features(_access(spark, data_dir)).checkpoint()
+    return models.behaviour_clusters(features)
+
+
+def video_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unwatched videos recommended to every client address."""
+    return models.recommend_unseen(_access(spark, data_dir), k=10)
+
+
+def daily_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day hits per video from the last week's trend."""
+    return models.forecast_next_day(_access(spark, data_dir))
