@@ -163,8 +163,8 @@ def isp_daily_views(access: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     per_client = (_dated(access).groupBy("day", "ip")
                   .agg(F.count(F.lit(1)).alias("_hits"), F.sum("traffic").alias("_bytes")))
-    geo.check_ranges(ranges)
-    located = geo.join_ranges(per_client, ipv4_to_num(F.col("ip")), ranges, ["isp"])
+    block_rows = geo.check_ranges(ranges)
+    located = geo.join_ranges(per_client, ipv4_to_num(F.col("ip")), ranges, ["isp"], block_rows=block_rows)
     return located.groupBy("day", F.col("_r_isp").alias("isp")).agg(
         F.sum("_hits").cast("bigint").alias("hits"), F.sum("_bytes").cast("bigint").alias("bytes"),
         F.count(F.when(F.col("ip") != "", 1)).alias("clients"))

@@ -1,7 +1,9 @@
 """Approximate answers that stay cheap at any scale.
 
-* distinct visitors per video and day: HyperLogLog++ (``approx_count_distinct``);
-  each task ships one fixed-size sketch per group, however hot the group is;
+* distinct visitors per video and day: DataSketches HLL (``hll_sketch_agg``),
+  which keeps small groups as compact exact lists and switches to a
+  fixed-size sketch (2^14 registers, about 0.8% standard error) only for
+  large ones; each task ships one sketch per group, however hot the group is;
 * traffic quantiles per day: Greenwald-Khanna summaries (``percentile_approx``)
   with a rank error of ``1 / accuracy``;
 * heavy videos per day: exact partial counts per (day, video) compared with
@@ -19,11 +21,12 @@ from logtide.operators.reports import of_kind
 
 
 def approx_unique_visitors(access: DataFrame, kind: str = config.DEFAULT_KIND,
-                           rsd: float = 0.01) -> DataFrame:
+                           lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-empty client addresses per (day, cms_id)."""
     ip = F.when(F.col("ip") != "", F.col("ip"))
+    sketch = F.hll_sketch_agg(ip, lg_config_k)
     return (of_kind(access, kind).groupBy("day", "cms_id")
-            .agg(F.approx_count_distinct(ip, rsd).cast("double").alias("visitors")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("visitors")))
 
 
 def approx_traffic_quantiles(access: DataFrame, accuracy: int = 10_000) -> DataFrame:
