@@ -15,7 +15,7 @@ from logtide import config
 from logtide.functions.urls import classify_url
 from logtide.functions.text import field, split_fields
 from logtide.operators import arrivals, audits, coview, geo, logclean, logformat, models, reports, sessions, sketches, tables
-from logtide.plans import pipeline
+from logtide.plans import raw_logs
 from logtide.session import new_run_dir
 from logtide.sinks.files import write_by_day, write_parquet, write_text
 from logtide.sources.access import read_access
@@ -53,14 +53,14 @@ def build_access_table_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
     raw = read_table(spark, data_dir, "access_raw")
     ranges = read_table(spark, data_dir, "ip_regions")
     run = new_run_dir(spark, "build")
-    return pipeline.build_access_table(spark, raw, ranges, f"{run}/access", f"{run}/rejects")
+    return raw_logs.build_access_table(spark, raw, ranges, f"{run}/access", f"{run}/rejects")
 
 
 def raw_to_city_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most-viewed videos per city on the report day, from raw lines in one job."""
     raw = read_table(spark, data_dir, "access_raw")
     ranges = read_table(spark, data_dir, "ip_regions")
-    return pipeline.raw_to_city_top(raw, ranges, config.DEFAULT_DAY, config.DEFAULT_KIND,
+    return raw_logs.raw_to_city_top(raw, ranges, config.DEFAULT_DAY, config.DEFAULT_KIND,
                                     config.DEFAULT_TOP_N)
 
 

@@ -55,8 +55,8 @@ FROM l WHERE a_us > deadline_us GROUP BY "day"
 """
 
 
-# Reference SQL (DuckDB): late lines per day, grace one hour.
+# Check SQL (DuckDB): late lines per day, grace one hour.
 LATE_LINE_DAYS_SQL = _late_sql()
 
-# Reference SQL (DuckDB): one row per file position of the raw log.
+# Check SQL (DuckDB): one row per file position of the raw log.
 DEDUPED_RAW_LINES_SQL = "SELECT DISTINCT log_file, line_no, value FROM access_raw"

@@ -184,7 +184,7 @@ def ip_range_gaps(ranges: DataFrame, access: DataFrame) -> DataFrame:
             .select("gap_start", "gap_end", "size", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
 
-# Reference SQL (DuckDB) for the audits with their default parameters.
+# Check SQL (DuckDB) for the audits with their default parameters.
 DAILY_KIND_VIEWS_SQL = """
 SELECT "day", cms_type, count(*) AS hits, CAST(sum(traffic) AS BIGINT) AS bytes
 FROM access_fact WHERE "day" IS NOT NULL GROUP BY "day", cms_type

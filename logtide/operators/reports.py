@@ -109,7 +109,7 @@ def sql_kind_views(spark: SparkSession, access: DataFrame, day: str = config.DEF
     return spark.sql(KIND_VIEWS_SQL.format(view=view), args={"day": day, "kind": kind})
 
 
-# Reference SQL (DuckDB) for the reports with the default day and kind.
+# Check SQL (DuckDB) for the reports with the default day and kind.
 FILTER_DAY_KIND_SQL = """
 SELECT * FROM access_fact WHERE "day" = '20240311' AND cms_type = 'video'
 """

@@ -58,7 +58,7 @@ def client_sessions(access: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.timestamp_seconds("_end").alias("session_end"), "hits", "items", "bytes")
 
 
-# Reference SQL (DuckDB): visits found by comparing each hit with the previous one.
+# Check SQL (DuckDB): visits found by comparing each hit with the previous one.
 CLIENT_SESSIONS_SQL = """
 WITH r AS (SELECT ip, strptime("time", '%Y-%m-%d %H:%M:%S') AS t, cms_type, cms_id, traffic FROM access_fact
            WHERE "day" IS NOT NULL AND "day" <> '19700101' AND ip <> ''),

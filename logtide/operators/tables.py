@@ -104,7 +104,7 @@ def preview_rows(df: DataFrame, n: int = 20) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
 
 
-# Reference SQL (DuckDB) for the student and info queries.
+# Check SQL (DuckDB) for the student and info queries.
 _STUDENTS = """(SELECT CAST(f[1] AS INTEGER) AS id, f[2] AS name, f[3] AS phone, f[4] AS email
                FROM (SELECT string_split(value, '|') AS f FROM student_lines))"""
 _INFOS = """(SELECT CAST(f[1] AS INTEGER) AS id, f[2] AS name, CAST(f[3] AS INTEGER) AS age
