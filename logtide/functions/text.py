@@ -24,7 +24,10 @@ def _col(c: Column | str) -> Column:
 def split_fields(text: Column | str, delimiter: str) -> Column:
     """Split on a literal delimiter, keeping inner and dropping trailing empty fields."""
     d = re.escape(delimiter)
-    trimmed = F.regexp_replace(_col(text), f"(?:{d})+$", "")
+    if len(delimiter) == 1:
+        trimmed = F.rtrim(_col(text), F.lit(delimiter))
+    else:
+        trimmed = F.regexp_replace(_col(text), f"(?:{d})+$", "")
     return F.split(trimmed, d, -1)
 
 
