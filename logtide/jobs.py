@@ -340,6 +340,20 @@ def video_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.recommend_unseen(_access(spark, data_dir), k=10)
 
 
+def bot_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of the bot model: AUC, accuracy and class counts of the hold-out."""
+    features = models.client_features(_access(spark, data_dir)).checkpoint()
+    fitted, _ = models.train_bot_classifier(features, read_table(spark, data_dir, "ip_verdicts"))
+    return spark.createDataFrame(
+        [(fitted.auc, fitted.accuracy, fitted.holdout_bots, fitted.holdout_humans)],
+        "holdout_auc double, holdout_accuracy double, holdout_bots int, holdout_humans int")
+
+
+def published_views_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the published views table has drifted from the access table, per day."""
+    return audits.published_views_drift(_access(spark, data_dir), read_table(spark, data_dir, "published_views"))
+
+
 def daily_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day hits per video from the last week's trend."""
     return models.forecast_next_day(_access(spark, data_dir))

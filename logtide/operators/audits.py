@@ -273,3 +273,49 @@ a AS (SELECT {geo.ipv4_number_sql('ip')} AS ipn FROM access_fact)
 SELECT gap_start, gap_end, size, count(a.ipn) AS hits
 FROM g LEFT JOIN a ON a.ipn BETWEEN g.gap_start AND g.gap_end GROUP BY gap_start, gap_end, size
 """
+
+
+def published_views_drift(access: DataFrame, published: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
+    """Compare a published views table with the views recomputed from the access table.
+
+    One row per day found in either: published_rows, doubled_keys (videos
+    with more than one published row, as left by a day loaded twice),
+    computed_rows, missing (computed videos not published), extra
+    (published videos not computed) and changed (videos in both whose
+    published count differs from the recomputed one).
+    """
+    computed = daily_video_views(access, kind)
+    pub = published.groupBy("day", "cms_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("times").alias("_lo"), F.max("times").alias("_hi"))
+    both = pub.join(computed, ["day", "cms_id"], "full_outer")
+    in_pub = F.col("_n").isNotNull()
+    in_cmp = F.col("times").isNotNull()
+
+    def count_if(cond):
+        return F.count(F.when(cond, 1))
+
+    return both.groupBy("day").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("published_rows"),
+        count_if(F.col("_n") > 1).alias("doubled_keys"),
+        count_if(in_cmp).alias("computed_rows"),
+        count_if(in_cmp & ~in_pub).alias("missing"),
+        count_if(in_pub & ~in_cmp).alias("extra"),
+        count_if(in_pub & in_cmp & ((F.col("_lo") != F.col("times")) | (F.col("_hi") != F.col("times"))))
+        .alias("changed"))
+
+
+# Check SQL (DuckDB): the drift audit of the published views table.
+PUBLISHED_VIEWS_DRIFT_SQL = """
+WITH c AS (SELECT "day", cms_id, count(*) AS times FROM access_fact
+           WHERE cms_type = 'video' AND "day" IS NOT NULL GROUP BY "day", cms_id),
+p AS (SELECT "day", cms_id, count(*) AS n, min(times) AS lo, max(times) AS hi FROM published_views GROUP BY "day", cms_id),
+b AS (SELECT coalesce(p."day", c."day") AS "day", p.n, p.lo, p.hi, c.times
+      FROM p FULL OUTER JOIN c ON p."day" = c."day" AND p.cms_id = c.cms_id)
+SELECT "day", CAST(coalesce(sum(n), 0) AS BIGINT) AS published_rows,
+       count(*) FILTER (WHERE n > 1) AS doubled_keys,
+       count(*) FILTER (WHERE times IS NOT NULL) AS computed_rows,
+       count(*) FILTER (WHERE times IS NOT NULL AND n IS NULL) AS missing,
+       count(*) FILTER (WHERE n IS NOT NULL AND times IS NULL) AS extra,
+       count(*) FILTER (WHERE n IS NOT NULL AND times IS NOT NULL AND (lo <> times OR hi <> times)) AS changed
+FROM b GROUP BY "day"
+"""

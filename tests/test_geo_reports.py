@@ -137,3 +137,15 @@ def test_sql_views_equal_dataframe_views(spark):
     sql = reports.sql_kind_views(spark, access, "20240311", "video")
     assert [tuple(r) for r in sql.collect()] == [
         tuple(r) for r in reports.day_views(access, "20240311", "video").orderBy(F.desc("times"), "cms_id").collect()]
+
+
+def test_published_views_drift(spark):
+    access = _access_rows(spark)
+    published = spark.createDataFrame(
+        [("20240311", 1, 5), ("20240311", 2, 9), ("20240311", 2, 4), ("20240311", 77, 1), ("20240310", 1, 3)],
+        "day string, cms_id bigint, times bigint")
+    got = {r["day"]: tuple(r)[1:] for r in audits.published_views_drift(access, published).collect()}
+    # 20240311 computes videos 1, 2, 3, 4, 5, 9; video 2 was loaded twice with different counts.
+    assert got["20240311"] == (4, 1, 6, 4, 1, 1)
+    assert got["20240310"] == (1, 0, 0, 0, 1, 0)
+    assert got["20240312"] == (0, 0, 1, 1, 0, 0)
