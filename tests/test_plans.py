@@ -44,3 +44,17 @@ def test_raw_pipeline_parses_each_line_once(spark, sf001):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("split(") <= 8
     assert "NestedLoopJoin" not in _plan(df)
+
+
+def test_top_clients_are_limited_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.top_clients_per_day(spark, sf001))
+    assert "WindowGroupLimit" in plan
+
+
+def test_stored_table_reads_one_day_partition(spark, sf001, scratch):
+    from logtide.sinks.files import write_by_day
+    from logtide.sources.access import read_access
+    write_by_day(read_table(spark, sf001, "access_fact"), f"{scratch}/t")
+    df = reports.day_views(read_access(spark, f"{scratch}/t"), "20240311", "video")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan and "= 20240311)" in plan
