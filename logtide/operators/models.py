@@ -210,31 +210,39 @@ def recommend_unseen(access: DataFrame, k: int = 10, rank: int = 16, max_iter: i
 
 
 def forecast_next_day(access: DataFrame, window_days: int = 7, kind: str = config.DEFAULT_KIND) -> DataFrame:
-    """Next-day hits per video from a linear trend over the last ``window_days`` days.
-
-    Days without hits count as zero.  The least-squares fit needs only sums
-    over the days with hits, because zero days add nothing to them; the sums
-    over all days of the window come from closed forms.  Forecasts below zero
-    are cut to zero.  Returns cms_id, forecast_day, forecast_times, trend and
-    recent_mean.
+    """Next-day hits per video: the recent daily mean scaled by a weekday factor.
+
+    The recent mean covers the last ``window_days`` days of the table, days
+    without hits counting as zero.  The weekday factor is the average total
+    of all videos on the target day's weekday over the average daily total,
+    so a quiet weekend is forecast as quiet.  The least-squares trend over
+    the same window is reported next to it; it needs only sums over the days
+    with hits, since zero days add nothing to them.  Returns cms_id,
+    forecast_day, forecast_times, recent_mean, weekday_factor and trend.
     """
     views = daily_video_views(access, kind).where(F.col("day") != config.EPOCH_DAY)
     views = views.withColumn("_date", F.try_to_date(F.col("day"), "yyyyMMdd")).where(F.col("_date").isNotNull())
     last_day = views.agg(F.max("_date")).collect()[0][0]
     if last_day is None:
         return views.sparkSession.createDataFrame(
-            [], "cms_id bigint, forecast_day string, forecast_times double, trend double, recent_mean double")
-    recent = views.withColumn("_last", F.lit(last_day))
-    recent = recent.withColumn("_t", F.datediff("_date", "_last") + (window_days - 1))
+            [], "cms_id bigint, forecast_day string, forecast_times double, recent_mean double, "
+                "weekday_factor double, trend double")
+    target = F.date_add(F.lit(last_day), 1)
+    totals = views.groupBy("_date").agg(F.sum("times").alias("_tot"))
+    f = totals.agg(F.avg("_tot").alias("all"),
+                   F.avg(F.when(F.dayofweek("_date") == F.dayofweek(target), F.col("_tot"))).alias("same")
+                   ).collect()[0]
+    factor = float(f["same"]) / float(f["all"]) if f["same"] is not None and f["all"] else 1.0
+    recent = views.withColumn("_t", F.datediff("_date", F.lit(last_day)) + (window_days - 1))
     recent = recent.where(F.col("_t") >= 0)
     n = float(window_days)
     sum_t = n * (n - 1) / 2.0
     sum_tt = (n - 1) * n * (2 * n - 1) / 6.0
-    fitted = recent.groupBy("cms_id", "_last").agg(
+    fitted = recent.groupBy("cms_id").agg(
         F.sum("times").cast("double").alias("_sy"), F.sum(F.col("_t") * F.col("times")).cast("double").alias("_sty"))
     slope = (F.lit(n) * F.col("_sty") - F.lit(sum_t) * F.col("_sy")) / F.lit(n * sum_tt - sum_t * sum_t)
-    intercept = (F.col("_sy") - slope * F.lit(sum_t)) / F.lit(n)
-    forecast = F.greatest(F.lit(0.0), intercept + slope * F.lit(n))
+    mean = F.col("_sy") / F.lit(n)
     return fitted.select(
-        "cms_id", F.date_format(F.date_add("_last", 1), "yyyyMMdd").alias("forecast_day"),
-        forecast.alias("forecast_times"), slope.alias("trend"), (F.col("_sy") / F.lit(n)).alias("recent_mean"))
+        "cms_id", F.date_format(target, "yyyyMMdd").alias("forecast_day"),
+        (mean * F.lit(factor)).alias("forecast_times"), mean.alias("recent_mean"),
+        F.lit(factor).alias("weekday_factor"), slope.alias("trend"))

@@ -157,22 +157,43 @@ def test_sketches_stay_within_their_bounds(spark, sf001):
         assert abs(r["hits_est"] - n) <= 4 * math.sqrt(n * 0.99 / 0.01)
 
 
-def test_forecast_matches_least_squares(spark):
+def test_forecast_matches_its_definition(spark):
     rows = []
-    for d in range(10):
+    for d in range(14):
         day = datetime(2024, 3, 1) + timedelta(days=d)
         rows += [_row("1.1.1.1", day, vid=1)] * (d + 1)
         if d % 3 == 0:
             rows += [_row("1.1.1.1", day, vid=2)] * 4
     df = spark.createDataFrame(rows, ACCESS_SCHEMA)
     got = {r["cms_id"]: r for r in models.forecast_next_day(df, 7).collect()}
+    totals = Counter(r[7] for r in rows)
+    target = datetime(2024, 3, 15)
+    same = [t for d, t in totals.items() if datetime.strptime(d, "%Y%m%d").weekday() == target.weekday()]
+    factor = (sum(same) / len(same)) / (sum(totals.values()) / len(totals))
     for vid in (1, 2):
-        y = [sum(1 for r in rows if r[2] == vid and r[7] == (datetime(2024, 3, 4) + timedelta(days=t)).strftime("%Y%m%d"))
+        y = [sum(1 for r in rows if r[2] == vid and r[7] == (datetime(2024, 3, 8) + timedelta(days=t)).strftime("%Y%m%d"))
              for t in range(7)]
-        slope, intercept = np.polyfit(np.arange(7), y, 1)
+        slope, _ = np.polyfit(np.arange(7), y, 1)
         assert math.isclose(got[vid]["trend"], slope, abs_tol=1e-9)
-        assert math.isclose(got[vid]["forecast_times"], max(0.0, intercept + slope * 7), abs_tol=1e-9)
-        assert got[vid]["forecast_day"] == "20240311"
+        assert math.isclose(got[vid]["recent_mean"], sum(y) / 7, abs_tol=1e-9)
+        assert math.isclose(got[vid]["forecast_times"], sum(y) / 7 * factor, abs_tol=1e-9)
+        assert got[vid]["forecast_day"] == "20240315"
+
+
+def test_forecast_beats_the_plain_mean_on_held_out_days(spark, sf001):
+    from logtide.operators import reports
+    access = read_table(spark, sf001, "access_fact")
+    ours = plain = 0.0
+    for last in ["20240314", "20240315", "20240316", "20240317"]:
+        history = access.where(F.col("day") < last)
+        actual = (reports.daily_video_views(access).where(F.col("day") == last)
+                  .select("cms_id", F.col("times").alias("y")))
+        joined = models.forecast_next_day(history, 7).join(actual, "cms_id", "left").fillna(0, ["y"])
+        err = joined.agg(F.avg(F.abs(F.col("forecast_times") - F.col("y"))).alias("ours"),
+                         F.avg(F.abs(F.col("recent_mean") - F.col("y"))).alias("plain")).collect()[0]
+        ours += err["ours"]
+        plain += err["plain"]
+    assert ours < plain
 
 
 def test_dense_ids_are_a_permutation(spark):
