@@ -239,3 +239,20 @@ def test_bot_classifier_scores_every_address(spark):
     assert held.count() == fitted.holdout_bots + fitted.holdout_humans
     scores = models.score_clients(fitted.model, features).collect()
     assert len(scores) == 200 and all(0.0 <= r["bot_score"] <= 1.0 for r in scores)
+
+
+def test_recommendations_find_held_out_videos(spark, sf001):
+    from pyspark.sql import Window
+    access = read_table(spark, sf001, "access_fact")
+    videos = access.where((F.col("cms_type") == "video") & F.col("day").isNotNull() & (F.col("ip") != ""))
+    watched = videos.select("ip", "cms_id").distinct()
+    order = Window.partitionBy("ip").orderBy(F.xxhash64("ip", "cms_id"))
+    ranked = (watched.withColumn("_r", F.row_number().over(order))
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ip"))))
+    held = ranked.where((F.col("_r") == 1) & (F.col("_n") >= 3)).select("ip", "cms_id").checkpoint()
+    train = videos.join(held, ["ip", "cms_id"], "left_anti")
+    recs = models.recommend_unseen(train, k=10)
+    hit_rate = recs.join(held, ["ip", "cms_id"]).count() / held.count()
+    catalogue = train.select("cms_id").distinct().count()
+    # Ten random unwatched videos would find the held-out one about 10 / catalogue of the time.
+    assert hit_rate > 5 * 10 / catalogue
