@@ -256,3 +256,14 @@ def test_recommendations_find_held_out_videos(spark, sf001):
     catalogue = train.select("cms_id").distinct().count()
     # Ten random unwatched videos would find the held-out one about 10 / catalogue of the time.
     assert hit_rate > 5 * 10 / catalogue
+
+
+def test_behaviour_clusters_cover_every_client_and_are_stable(spark, sf001):
+    access = read_table(spark, sf001, "access_fact")
+    features = models.client_features(access).checkpoint()
+    first = {r["ip"]: r["cluster"] for r in models.behaviour_clusters(features, k=4).collect()}
+    again = {r["ip"]: r["cluster"] for r in models.behaviour_clusters(features, k=4).collect()}
+    clients = access.where(F.col("day").isNotNull() & (F.col("ip") != "")).select("ip").distinct().count()
+    assert len(first) == clients
+    assert first == again
+    assert set(first.values()) <= {0, 1, 2, 3}
