@@ -3,7 +3,6 @@ parsing stays inside code-generated expressions and the top-k is limited per gro
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from logtide import jobs
 from logtide.operators import logclean, reports
