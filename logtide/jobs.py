@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide import config
-from logtide.functions.urls import classify_url
 from logtide.functions.text import field, split_fields
-from logtide.operators import arrivals, audits, coview, geo, logclean, logformat, models, reports, sessions, sketches, tables
+from logtide.functions.urls import classify_url
+from logtide.operators import (arrivals, audits, coview, geo, logclean, logformat, models, reports, sessions,
+                               sketches, tables)
 from logtide.plans import raw_logs
 from logtide.session import new_run_dir
 from logtide.sinks.files import write_by_day, write_parquet, write_text
