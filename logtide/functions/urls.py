@@ -12,7 +12,7 @@ second segment that is not an integer makes the URL unreadable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.text import field, split_fields, strict_long
@@ -37,3 +37,23 @@ def classify_url(url: Column, prefix: str) -> Column:
     cms_type = F.when(readable, F.when(n >= 2, field(segments, 0)).otherwise(F.lit("")))
     cms_id = F.when(readable, F.when(n >= 2, id_value).otherwise(F.lit(0).cast("bigint")))
     return F.struct(readable.alias("readable"), cms_type.alias("cms_type"), cms_id.alias("cms_id"))
+
+
+def with_url_parts(df: DataFrame, url: str, prefix: str) -> DataFrame:
+    """Add the URL's parts as columns, splitting the path once per row.
+
+    ``_url_ok`` (readable), ``_cms_type`` and ``_cms_id`` follow
+    :func:`classify_url`; ``_bad_id`` marks a second segment that is not an
+    integer.  The split array lives in its own projection so the parts
+    taken from it share one split.
+    """
+    segs = df.select("*", split_fields(content_path(F.col(url), prefix), "/").alias("_seg"))
+    seg = F.col("_seg")
+    parts = segs.select(*df.columns, "_seg", F.size(seg).alias("_ns"), strict_long(field(seg, 1)).alias("_id2"))
+    two = F.col("_ns") >= 2
+    bad_id = two & F.col("_id2").isNull()
+    ok = F.coalesce(~url_too_short(F.col(url), prefix) & ~bad_id, F.lit(False))
+    return parts.select(
+        *df.columns, ok.alias("_url_ok"), bad_id.alias("_bad_id"),
+        F.when(two, field(seg, 0)).otherwise(F.lit("")).alias("_cms_type"),
+        F.when(two, F.col("_id2")).otherwise(F.lit(0).cast("bigint")).alias("_cms_id"))

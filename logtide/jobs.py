@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logtide import config
 from logtide.functions.text import field, split_fields
-from logtide.functions.urls import classify_url
+from logtide.functions.urls import with_url_parts
 from logtide.operators import (arrivals, audits, coview, geo, logclean, logformat, models, reports, sessions,
                                sketches, tables)
 from logtide.plans import raw_logs
@@ -84,9 +84,10 @@ def classify_content_url(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "access_tsv")
     urls = (lines.select(field(split_fields(F.col("value"), "\t"), 1).alias("url"))
             .where(F.col("url").isNotNull()).distinct())
-    cls = classify_url(F.col("url"), config.SITE_PREFIX)
-    return urls.select("url", cls["cms_type"].alias("cms_type"), cls["cms_id"].alias("cms_id"),
-                       cls["readable"].alias("ok"))
+    ok = F.col("_url_ok")
+    return with_url_parts(urls, "url", config.SITE_PREFIX).select(
+        "url", F.when(ok, F.col("_cms_type")).alias("cms_type"), F.when(ok, F.col("_cms_id")).alias("cms_id"),
+        ok.alias("ok"))
 
 
 def geolocate_ip_city(spark: SparkSession, data_dir: str) -> DataFrame:
