@@ -53,8 +53,7 @@ def build_access_table_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
     """Raw lines formatted and cleaned straight into the day-partitioned table."""
     raw = read_table(spark, data_dir, "access_raw")
     ranges = read_table(spark, data_dir, "ip_regions")
-    run = new_run_dir(spark, "build")
-    return raw_logs.build_access_table(spark, raw, ranges, f"{run}/access", f"{run}/rejects")
+    return raw_logs.build_access_table(spark, raw, ranges, new_run_dir(spark, "build"))
 
 
 def raw_to_city_top3(spark: SparkSession, data_dir: str) -> DataFrame:
