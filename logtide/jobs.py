@@ -18,7 +18,7 @@ from logtide.operators import (arrivals, audits, coview, geo, logclean, logforma
                                sketches, tables)
 from logtide.plans import raw_logs
 from logtide.session import new_run_dir
-from logtide.sinks.files import write_by_day, write_parquet, write_text
+from logtide.sinks.files import write_by_day, write_parquet, write_text_by_kind
 from logtide.sources.access import read_access
 from logtide.sources.tables import read_table
 
@@ -30,13 +30,15 @@ def _access(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- log pipeline
 
 def format_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage one: raw lines to tab-separated lines, written as a text folder."""
+    """Stage one: raw lines to tab-separated lines, written as a text folder.
+
+    Formatted lines and rejected lines leave in one pass over the raw table,
+    as ``kind=lines`` and ``kind=rejects`` under the output folder.
+    """
     raw = read_table(spark, data_dir, "access_raw")
-    formatted, rejects = logformat.format_lines(raw, config.DEFAULT_TZ)
-    run = new_run_dir(spark, "format")
-    write_parquet(rejects, f"{run}/rejects")
-    write_text(formatted, f"{run}/formatted")
-    return spark.read.text(f"{run}/formatted").withColumnRenamed("value", "line")
+    out = f"{new_run_dir(spark, 'format')}/formatted"
+    write_text_by_kind(logformat.formatted_or_rejected(raw, config.DEFAULT_TZ), out)
+    return spark.read.text(f"{out}/kind=lines").withColumnRenamed("value", "line")
 
 
 def clean_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +73,15 @@ def normalize_log_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_raw_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Address, time text, byte count and URL of every raw line with 12+ tokens."""
+    """Address, time text, byte count and URL of every raw line with 12+ tokens.
+
+    The fields and the rejected raw rows are written in one pass, as
+    ``kind=fields`` and ``kind=rejects``; the fields are returned as stored.
+    """
     raw = read_table(spark, data_dir, "access_raw")
-    accepted, rejects = logformat.extract_raw_fields(raw)
-    write_parquet(rejects, f"{new_run_dir(spark, 'extract')}/rejects")
-    return accepted
+    out = f"{new_run_dir(spark, 'extract')}/fields"
+    logformat.fields_or_rejected(raw).write.partitionBy("kind").parquet(out)
+    return spark.read.parquet(f"{out}/kind=fields").drop("value")
 
 
 def classify_content_url(spark: SparkSession, data_dir: str) -> DataFrame:
