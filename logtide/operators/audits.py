@@ -319,3 +319,10 @@ SELECT "day", CAST(coalesce(sum(n), 0) AS BIGINT) AS published_rows,
        count(*) FILTER (WHERE n IS NOT NULL AND times IS NOT NULL AND (lo <> times OR hi <> times)) AS changed
 FROM b GROUP BY "day"
 """
+
+# Check SQL (DuckDB): city texts sharing a trimmed, lower-cased form.
+CITY_NAME_VARIANTS_SQL = r"""
+WITH c AS (SELECT city, count(*) AS hits FROM access_fact WHERE city IS NOT NULL AND city <> '' GROUP BY city),
+n AS (SELECT lower(regexp_replace(city, '^\s+|\s+$', '', 'g')) AS norm, city, hits FROM c)
+SELECT norm, city, hits FROM n WHERE norm IN (SELECT norm FROM n GROUP BY norm HAVING count(*) >= 2)
+"""
