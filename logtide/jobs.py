@@ -168,6 +168,11 @@ def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.hourly_traffic_profile(_access(spark, data_dir))
 
 
+def hourly_city_video_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video hits per city and hour of each day."""
+    return audits.hourly_city_video_views(_access(spark, data_dir))
+
+
 def unique_visitors_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct client addresses and hits per video and day."""
     return audits.unique_visitors_per_video(_access(spark, data_dir))

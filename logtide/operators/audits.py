@@ -50,6 +50,17 @@ def hourly_traffic_profile(access: DataFrame, kind: str = config.DEFAULT_KIND) -
                  F.count(F.when(F.col("cms_type") == kind, 1)).alias("video_hits")))
 
 
+def hourly_city_video_views(access: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
+    """Hits of one kind per (day, hour of the UTC time, city); NULL city is its own group.
+
+    The batch counterpart of the watermarked streaming view: it counts every
+    line, so comparing the two shows what arrived too late for the stream.
+    """
+    hour = F.substring("time", 12, 2).try_cast("int")
+    return (of_kind(access, kind).where(F.col("day") != config.EPOCH_DAY).withColumn("hour", hour)
+            .groupBy("day", "hour", "city").agg(F.count(F.lit(1)).alias("views")))
+
+
 def unique_visitors_per_video(access: DataFrame, kind: str = config.DEFAULT_KIND) -> DataFrame:
     """Hits and distinct non-empty client addresses per (day, cms_id)."""
     return (of_kind(access, kind).groupBy("day", "cms_id")
@@ -326,3 +337,9 @@ WITH c AS (SELECT city, count(*) AS hits FROM access_fact WHERE city IS NOT NULL
 n AS (SELECT lower(regexp_replace(city, '^\s+|\s+$', '', 'g')) AS norm, city, hits FROM c)
 SELECT norm, city, hits FROM n WHERE norm IN (SELECT norm FROM n GROUP BY norm HAVING count(*) >= 2)
 """
+
+# Check SQL (DuckDB): video hits per day, hour and city.
+HOURLY_CITY_VIDEO_VIEWS_SQL = """
+SELECT "day", TRY_CAST(substr("time", 12, 2) AS INTEGER) AS hour, city, count(*) AS views
+FROM access_fact WHERE cms_type = 'video' AND "day" IS NOT NULL AND "day" <> '19700101' GROUP BY ALL
+"""

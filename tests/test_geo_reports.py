@@ -149,3 +149,10 @@ def test_published_views_drift(spark):
     assert got["20240311"] == (4, 1, 6, 4, 1, 1)
     assert got["20240310"] == (1, 0, 0, 0, 1, 0)
     assert got["20240312"] == (0, 0, 1, 1, 0, 0)
+
+
+def test_hourly_city_video_views(spark):
+    got = {(r["day"], r["hour"], r["city"]): r["views"]
+           for r in audits.hourly_city_video_views(_access_rows(spark)).collect()}
+    assert got == {("20240311", 10, "X"): 14, ("20240311", 10, "Y"): 1, ("20240311", 11, None): 2,
+                   ("20240312", 10, "X"): 1}
