@@ -66,17 +66,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Spread a narrow input over the cluster before CPU-heavy parsing.
 
-    A scan of a few large row groups yields fewer partitions than the
-    cluster has cores; such an input is redistributed round-robin.  A scan
-    that is already wide (any large input) is returned as it is, so no
-    shuffle is added where the scan itself is parallel.
+    A scan of a few large row groups can yield so few partitions that most
+    cores sit idle while lines are parsed.  When the scan would keep less
+    than ``min_share`` of the cores busy, it is redistributed round-robin
+    over all of them.  Any wider scan (every large input) is returned as it
+    is, so no shuffle is added where the scan itself is parallel.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores * min_share:
         return df.repartition(cores)
     return df
