@@ -169,3 +169,23 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.col("n"))), F.lit(0)).alias("fails"),
         F.coalesce(F.sum(F.when(F.col("bits") == F.col("bit"), F.col("n"))), F.lit(0)).alias("only_rule"),
         F.coalesce(F.sum(F.when(rest == 0, F.col("n"))), F.lit(0)).alias("kept_without"))
+
+
+def filter_documents(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs`` whose text passes a policy, with all their columns.
+
+    The rules are evaluated where the rows are, so no text is shuffled.
+    """
+    rejecting = [RULES[rule] for rule in POLICIES[policy]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pandas as pd
+
+        for batch in batches:
+            values = pd.DataFrame(measure(batch.column("text")))
+            failed = np.zeros(len(values), dtype=bool)
+            for fails in rejecting:
+                failed |= values.eval(fails).to_numpy()
+            yield batch.filter(pa.array(~failed))
+
+    return docs.mapInArrow(run, docs.schema)
