@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import mixing, neardup, quality, tokenfiles
+from logtide.llm import language, mixing, neardup, pieces, quality, search, sharding, tokenfiles
 from logtide.llm.store import stored
 from logtide.session import new_run_dir
 from logtide.sources.tables import read_table
@@ -46,3 +46,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.with_copies(sizes, stored(mixing.source_plan(sizes), "mix-plan"))
     return mixed.select("doc_id", "size", F.col("mix_source_size").alias("source_size"),
                         F.col("mix_target").alias("target"), (F.col("size") * F.col("mix_copies")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents of two folds in three."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.predict_language(docs, docs.where(~language.held_out()))
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into 16 shards of near-equal bytes; equal texts stay together."""
+    return sharding.assign_shards(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors closest to every hundredth vector by exact integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), search.whole_numbers(F.col("embedding")).alias("vector"))
+    return search.top_k(vectors, F.col("id") % 100 == 0, k=10)
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled SentencePiece segmentation of every document, decoded again as a check."""
+    return pieces.sample_and_restore(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -19,72 +19,86 @@ from pyspark.sql import functions as F
 
 from logtide.llm import codes
 from logtide.llm.files import write_file
-from logtide.llm.words import IS_SPACE, span_hashes, text_slices
+from logtide.llm.words import IS_SPACE, SLICE_BYTES, distinct_spans, text_slices
 
 FILE_TOKENS = 4_000_000
 END_ID = 0
-#: Distinct pieces of text whose ids a worker remembers before it starts anew.
-REMEMBERED = 400_000
+#: Bytes of distinct pieces that are handed to the tokenizer as one string.
+STRING_BYTES = 1 << 14
 
 _WORKER: dict = {}
 
 
+def _closed(data: np.ndarray) -> np.ndarray:
+    """True for bytes after which white space starts a new token for certain.
+
+    That leaves out white space, the ASCII control characters that some patterns
+    count as white space, and bytes that may end a non-ASCII white-space character.
+    """
+    closed = ~IS_SPACE[data] & ~((data >= 0x1C) & (data < 0x20))
+    closed[1:] &= data[:-1] != 0xC2
+    closed[2:] &= ~np.isin(data[:-2], (0xE1, 0xE2, 0xE3))
+    return closed
+
+
 def piece_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts into white space followed by other characters.
 
     Byte-level tokenizers split a text wherever white space follows another
-    character, so these pieces can be tokenised apart.  There is no cut after
-    bytes that may end a non-ASCII white-space character or after the ASCII
-    control characters that some patterns count as white space.
+    character, so these pieces can be tokenised apart.
     """
-    space = IS_SPACE[data]
-    cut = space.copy()
-    solid = ~space & ~((data >= 0x1C) & (data < 0x20))
-    lead = np.zeros(len(data), dtype=bool)
-    lead[1:] = (data[:-1] == 0xC2) & (data[1:] >= 0x80)
-    wide = np.isin(data, (0xE1, 0xE2, 0xE3))
-    lead[2:] |= wide[:-2] & (data[2:] >= 0x80)
-    cut[1:] &= (solid & ~lead)[:-1]
-    firsts = offsets[:-1][np.diff(offsets) > 0]
-    cut[firsts] = True
+    cut = IS_SPACE[data]
+    cut[1:] &= _closed(data)[:-1]
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.flatnonzero(cut)
     return starts, np.append(starts[1:], len(data))
 
 
 class PieceEncoder:
-    """Token ids of whole texts; each distinct piece of text is tokenised once."""
+    """Token ids of whole texts; each distinct piece of a slice is tokenised once.
+
+    The distinct pieces are joined into longer strings.  They are told apart
+    again by the number of bytes that each token stands for.
+    """
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.known: dict[int, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.widths[i] = len(token)  # byte-level vocabularies write each byte as one character
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.widths[i] = len(token.content.encode("utf-8"))
+
+    def _tokenize(self, data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of consecutive pieces, and where each piece's ids begin and end."""
+        # Elsewhere the tokenizer might merge the end of a piece with the next one.
+        apart = IS_SPACE[data[begins[1:-1]]] & _closed(data)[begins[1:-1] - 1]
+        alone = np.flatnonzero(~apart) + 1
+        full = np.searchsorted(begins, np.arange(0, begins[-1], STRING_BYTES))
+        cuts = np.unique(np.concatenate([[0, len(begins) - 1], alone, full]))
+        raw, at = data.tobytes(), begins[cuts].tolist()
+        strings = [raw[a:b].decode("utf-8") for a, b in zip(at[:-1], at[1:])]
+        found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, dtype=np.uint32) for x in found])
+        reached = np.append(0, np.cumsum(self.widths[ids]))
+        if reached[-1] != len(data):
+            raise ValueError("the tokenizer does not keep every byte of a text")
+        return ids, np.searchsorted(reached, begins)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For slices of the column: all token ids, and the number of ids of each text."""
-        for _, _, data, offsets in text_slices(column):
-            if len(self.ids) > REMEMBERED:
-                self.known.clear(), self.ids.clear()
+        for _, _, data, offsets in text_slices(column, 2 * SLICE_BYTES):
             if not len(data):
                 yield np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
                 continue
             starts, ends = piece_spans(data, offsets)
-            hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            keys = hashes.tolist()
-            new = [k for k, key in enumerate(keys) if key not in self.known]
-            raw = data.tobytes()
-            texts = [raw[starts[i]:ends[i]].decode("utf-8") for i in first[new].tolist()]
-            for k, piece in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.known[keys[k]] = len(self.ids)
-                self.ids.append(np.array(piece.ids, dtype=np.uint32))
-            pieces = [self.ids[self.known[key]] for key in keys]
-            sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-            pool, at = np.concatenate(pieces), np.cumsum(sizes) - sizes
-            lengths = sizes[which]
-            ends_at = np.cumsum(lengths)
-            ids = pool[np.repeat(at[which] - (ends_at - lengths), lengths) + np.arange(ends_at[-1])]
-            total = np.append(0, ends_at)
+            distinct, begins, which = distinct_spans(data, starts, ends)
+            pool, at = self._tokenize(distinct, begins)
+            lengths = np.diff(at)[which]
+            total = np.append(0, np.cumsum(lengths))
+            ids = pool[np.repeat(at[which] - total[:-1], lengths) + np.arange(total[-1])]
             yield ids, np.diff(total[np.searchsorted(starts, offsets)])
 
 
