@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import language, mixing, neardup, pieces, quality, search, sharding, tokenfiles
+from logtide.llm import language, mixing, neardup, pieces, pii, quality, search, sharding, tokenfiles
 from logtide.llm.store import stored
 from logtide.session import new_run_dir
 from logtide.sources.tables import read_table
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled SentencePiece segmentation of every document, decoded again as a check."""
     return pieces.sample_and_restore(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return pii.find_personal_data(read_table(spark, data_dir, "documents"))

@@ -6,10 +6,12 @@ given, unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import mixing, neardup, quality
+from logtide.llm import mixing, neardup, pieces, pii, quality
 from logtide.llm.store import stored
 
 
@@ -25,9 +27,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with personal data in their texts replaced by its kind."""
+    return pii.mask_documents(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target weights."""
     plan = mixing.source_plan(stored(mixing.document_sizes(docs), "document-sizes"))
     mixed = mixing.with_copies(docs, plan)
     return mixed.where("mix_copies > 0").withColumn(
         "mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(docs.columns)
+
+
+def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Sampled SentencePiece ids of every document: doc_id, n_pieces, ids, restored.
+
+    The vocabulary lies in the folder that TOKENIZER_DIR names.
+    """
+    return pieces.sample_and_restore(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

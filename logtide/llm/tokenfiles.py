@@ -25,6 +25,8 @@ FILE_TOKENS = 4_000_000
 END_ID = 0
 #: Bytes of distinct pieces that are handed to the tokenizer as one string.
 STRING_BYTES = 1 << 14
+#: Strings tokenised at a time.
+STRINGS = 32
 
 _WORKER: dict = {}
 
@@ -80,8 +82,9 @@ class PieceEncoder:
         cuts = np.unique(np.concatenate([[0, len(begins) - 1], alone, full]))
         raw, at = data.tobytes(), begins[cuts].tolist()
         strings = [raw[a:b].decode("utf-8") for a, b in zip(at[:-1], at[1:])]
-        found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = np.concatenate([np.array(x.ids, dtype=np.uint32) for x in found])
+        ids = np.concatenate([
+            np.array(x.ids, dtype=np.uint32) for i in range(0, len(strings), STRINGS)
+            for x in self.tokenizer.encode_batch_fast(strings[i:i + STRINGS], add_special_tokens=False)])
         reached = np.append(0, np.cumsum(self.widths[ids]))
         if reached[-1] != len(data):
             raise ValueError("the tokenizer does not keep every byte of a text")
