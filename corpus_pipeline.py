@@ -15,7 +15,9 @@ from logtide.sources.tables import read_table
 STAGES = [
     ("quality rules", stages.keep_good_text),
     ("near duplicates", stages.keep_one_of_each_group),
+    ("personal data", stages.mask_personal_data),
     ("mix sources", stages.mix_sources),
+    ("encode pieces", stages.encode_pieces),
 ]
 
 
