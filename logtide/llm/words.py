@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SECTION = 1 << 17
 
 IS_SPACE = np.zeros(256, dtype=bool)
