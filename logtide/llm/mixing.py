@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from logtide.llm.store import stored
 from logtide.llm.words import word_counts
 
+#: Sources up to which the plan is broadcast to the documents; beyond that they are joined by source.
+BROADCAST_SOURCES = 200_000
 #: Most copies of a document that a mix may hold.
 MOST_COPIES = 3
 SEED = 20240304
@@ -131,7 +133,9 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame
     start with ``mix_``.  Every row keeps its place even when it is taken no
     time.  Rows with equal ids share a draw.
     """
+    few = plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     plan = plan.select(*(F.col(c).alias(f"mix_{c}") for c in plan.columns))
+    plan = F.broadcast(plan) if few else plan
     rank = _rank(_draw(seed), F.col("mix_share"))
     extra = (rank <= F.col("mix_last_rank")) | (F.col("doc_id") == F.col("mix_filler_id"))
     return docs.join(plan, docs["source"].eqNullSafe(plan["mix_source"]), "left").withColumn(
