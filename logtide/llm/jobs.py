@@ -44,8 +44,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes of every document."""
     sizes = stored(mixing.document_sizes(read_table(spark, data_dir, "documents")), "document-sizes")
     mixed = mixing.with_copies(sizes, stored(mixing.source_plan(sizes), "mix-plan"))
-    return mixed.select("doc_id", "size", F.col("mix_source_size").alias("source_size"),
-                        F.col("mix_target").alias("target"), (F.col("size") * F.col("mix_copies")).alias("taken"))
+    return mixed.select("doc.doc_id", "doc.size", "source_size", "target", (F.col("doc.size") * F.col("copies")).alias("taken"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

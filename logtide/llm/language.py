@@ -68,10 +68,13 @@ def phrase_count(text: str, root: dict) -> int:
     """Number of longest known phrases that make up ``text``; an unknown character is one."""
     count, state = 0, root
     for char in text:
-        state = state.get(char)
-        if state is None:
-            count += 1
-            state = root.get(char, root)
+        following = state.get(char)
+        if following is None:
+            count += state is not root
+            following = root.get(char)
+            if following is None:
+                count, following = count + 1, root
+        state = following
     return count + (state is not root)
 
 

@@ -64,9 +64,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) ->
         "source", "source_size", "n_docs", F.least(limit, F.col("level") * F.col("weight")).alias("target"))
 
 
-def _draw(seed: int) -> Column:
+def _draw(doc_id: Column, seed: int) -> Column:
     """A uniform number in (0, 1) that depends on the document id and the seed only."""
-    return (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    return (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(1 << 53)
 
 
 def _rank(draw: Column, share: Column) -> Column:
@@ -96,7 +96,7 @@ def source_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed:
     wanted = targets.where("share > 0").select(
         F.col("source").alias("s"), "share", "n_docs",
         (F.col("target") - F.col("copies") * F.col("source_size")).alias("missing"))
-    draws = sizes.select("doc_id", "source", "size", _draw(seed).alias("draw"))
+    draws = sizes.select("doc_id", "source", "size", _draw(F.col("doc_id"), seed).alias("draw"))
     drawn = draws.join(wanted, draws["source"].eqNullSafe(wanted["s"])).select(
         "doc_id", "source", "size", "missing", _rank(F.col("draw"), F.col("share")).alias("rank"),
         F.floor(F.col("draw") * F.ceil(F.sqrt("n_docs"))).alias("part"))
@@ -127,16 +127,16 @@ def source_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed:
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
-    """``docs`` with its source's plan columns and ``mix_copies``, the copies taken.
+    """How often the mix takes each row of ``docs``: doc, source_size, target, copies.
 
-    ``docs`` needs doc_id and source; all its columns stay, and the new ones
-    start with ``mix_``.  Every row keeps its place even when it is taken no
-    time.  Rows with equal ids share a draw.
+    ``doc`` holds the row with all its columns; doc_id and source are needed.
+    Rows that are taken no time stay, with 0 copies.  Rows with equal ids share
+    a draw.
     """
     few = plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    plan = plan.select(*(F.col(c).alias(f"mix_{c}") for c in plan.columns))
-    plan = F.broadcast(plan) if few else plan
-    rank = _rank(_draw(seed), F.col("mix_share"))
-    extra = (rank <= F.col("mix_last_rank")) | (F.col("doc_id") == F.col("mix_filler_id"))
-    return docs.join(plan, docs["source"].eqNullSafe(plan["mix_source"]), "left").withColumn(
-        "mix_copies", (F.col("mix_copies") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    joined = rows.join(F.broadcast(plan) if few else plan, F.col("doc.source").eqNullSafe(plan["source"]), "left")
+    more = (_rank(_draw(F.col("doc.doc_id"), seed), F.col("share")) <= F.col("last_rank")) | (
+        F.col("doc.doc_id") == F.col("filler_id"))
+    return joined.select("doc", "source_size", "target",
+                         (F.col("copies") + F.coalesce(more, F.lit(False)).cast("int")).cast("int").alias("copies"))

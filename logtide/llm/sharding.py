@@ -5,9 +5,10 @@ keeps partial partitions: lists of shard totals.  Again and again the two with
 the largest spread are combined, the fullest shard of one with the emptiest of
 the other, until one partition is left.
 
-Groups are dealt to cells by their key.  Each cell is differenced by one task,
-and what remains of a cell is its shard totals.  These are differenced in turn,
-which evens out what the cells left uneven.  A group too large for any even
+The few largest groups are differenced first.  All others are dealt to cells by
+their key, and each cell is differenced by one task.  A cell starts from its
+part of the largest groups' shard totals, as one more partial partition, so the
+cells together even out what the largest groups left uneven.  A group too large for any even
 partition, one above a shard's fair share, is first cut into pieces of at most
 that share.
 """
@@ -71,16 +72,18 @@ def difference(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(heap[0][2], dtype=np.int64), final
 
 
-def _cell(shards: int):
+def _cell(begun: np.ndarray, everything: int):
+    """Shards for the groups of one cell, given the totals that the largest groups began."""
     def run(groups: pa.Table) -> pa.Table:
         groups = groups.sort_by([("group", "ascending"), ("piece", "ascending")])
-        totals = np.zeros((len(groups), shards), dtype=np.int64)
-        totals[:, -1] = groups.column("bytes").to_numpy()
-        sums, final = difference(totals)
-        own = final[:, -1]
-        return pa.table({
-            "group": groups.column("group").cast(pa.binary()), "piece": groups.column("piece"), "cell": groups.column("cell"),
-            "own": pa.array(own, pa.int32()), "total": pa.array(sums[own], pa.int64())})
+        size = groups.column("bytes").to_numpy()
+        totals = np.zeros((len(groups) + 1, len(begun)), dtype=np.int64)
+        totals[0] = begun * (size.sum() / everything)
+        totals[1:, 0] = size
+        _, final = difference(totals)
+        shard_at = np.argsort(final[0])
+        return pa.table({"group": groups.column("group").cast(pa.binary()), "piece": groups.column("piece"),
+                         "shard": pa.array(shard_at[final[1:, 0]], pa.int32())})
     return run
 
 
@@ -111,23 +114,18 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     rows = rows.join(F.broadcast(large), "group", "left").withColumn("piece", piece).drop("pieces")
 
     cells = max(1, math.ceil(n / CELL_GROUPS))
-    units = rows.groupBy("group", "piece").agg(F.sum("size").alias("bytes")).withColumn(
-        "cell", F.pmod(F.xxhash64("group"), F.lit(cells)).cast("int"))
-    placed = stored(units.groupBy("cell").applyInArrow(
-        _cell(shards), "group binary, piece int, cell int, own int, total long"), "cell-partitions")
-
-    # One row of shard totals per cell: a few bytes for every CELL_GROUPS groups.
-    left = placed.select("cell", "own", "total").distinct().collect()
-    at = {cell: i for i, cell in enumerate(sorted({r["cell"] for r in left}))}
-    totals = np.zeros((len(at), shards), dtype=np.int64)
-    for r in left:
-        totals[at[r["cell"]], r["own"]] = r["total"]
-    _, final = difference(totals)
-    moves = docs.sparkSession.createDataFrame(
-        [(cell, own, int(final[i, own])) for cell, i in at.items() for own in range(shards)],
-        "cell int, own int, shard int")
-    shard_of = placed.join(F.broadcast(moves), ["cell", "own"]).select("group", "piece", "shard")
-    return number_slots(rows.join(shard_of, ["group", "piece"]).drop("group", "piece"))
+    units = stored(rows.groupBy("group", "piece").agg(F.sum("size").alias("bytes")), "shard-units")
+    # Units above a cell's part of a shard: fewer than cells times shards.
+    limit = everything // (cells * shards) if cells > 1 else everything
+    largest = units.where(F.col("bytes") > limit).orderBy("group", "piece").collect()
+    totals = np.zeros((len(largest), shards), dtype=np.int64)
+    totals[:, 0] = [r["bytes"] for r in largest]
+    begun, final = difference(totals)
+    placed = docs.sparkSession.createDataFrame(
+        [(r["group"], r["piece"], int(shard)) for r, shard in zip(largest, final[:, 0])], "group binary, piece int, shard int")
+    others = units.where(F.col("bytes") <= limit).groupBy(F.pmod(F.xxhash64("group"), F.lit(cells))).applyInArrow(
+        _cell(begun, max(everything - int(totals.sum()), 1)), "group binary, piece int, shard int")
+    return number_slots(rows.join(placed.union(others), ["group", "piece"]).drop("group", "piece"))
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

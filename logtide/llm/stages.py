@@ -35,9 +35,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target weights."""
     plan = stored(mixing.source_plan(stored(mixing.document_sizes(docs), "document-sizes")), "mix-plan")
-    mixed = mixing.with_copies(docs, plan)
-    return mixed.where("mix_copies > 0").withColumn(
-        "mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(docs.columns)
+    return mixing.with_copies(docs, plan).where("copies > 0").select(
+        "doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
