@@ -3,10 +3,10 @@
 from logtide.functions.ip import ip_block, ipv4_to_num
 from logtide.functions.text import field, split_fields, split_keep_all, strict_int, strict_long
 from logtide.functions.timefmt import normalize_log_time, parse_log_instant, render_in_zone
-from logtide.functions.urls import classify_url, content_path, url_too_short
+from logtide.functions.urls import content_path, url_too_short, with_url_parts
 
 __all__ = [
-    "classify_url", "content_path", "field", "ip_block", "ipv4_to_num", "normalize_log_time",
+    "content_path", "field", "ip_block", "ipv4_to_num", "normalize_log_time",
     "parse_log_instant", "render_in_zone", "split_fields", "split_keep_all", "strict_int",
-    "strict_long", "url_too_short",
+    "strict_long", "url_too_short", "with_url_parts",
 ]

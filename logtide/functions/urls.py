@@ -28,23 +28,12 @@ def url_too_short(url: Column, prefix: str) -> Column:
     return F.length(url) < len(prefix) - 1
 
 
-def classify_url(url: Column, prefix: str) -> Column:
-    """Struct ``(readable, cms_type, cms_id)``; kind and id are NULL when unreadable."""
-    segments = split_fields(content_path(url, prefix), "/")
-    n = F.size(segments)
-    id_value = strict_long(field(segments, 1))
-    readable = F.coalesce(~url_too_short(url, prefix) & ((n < 2) | id_value.isNotNull()), F.lit(False))
-    cms_type = F.when(readable, F.when(n >= 2, field(segments, 0)).otherwise(F.lit("")))
-    cms_id = F.when(readable, F.when(n >= 2, id_value).otherwise(F.lit(0).cast("bigint")))
-    return F.struct(readable.alias("readable"), cms_type.alias("cms_type"), cms_id.alias("cms_id"))
-
-
 def with_url_parts(df: DataFrame, url: str, prefix: str) -> DataFrame:
     """Add the URL's parts as columns, splitting the path once per row.
 
-    ``_url_ok`` (readable), ``_cms_type`` and ``_cms_id`` follow
-    :func:`classify_url`; ``_bad_id`` marks a second segment that is not an
-    integer.  The split array lives in its own projection so the parts
+    ``_url_ok`` tells whether the URL is readable, ``_cms_type`` and
+    ``_cms_id`` are its kind and id; ``_bad_id`` marks a second segment that is
+    not an integer.  The split array lives in its own projection so the parts
     taken from it share one split.
     """
     segs = df.select("*", split_fields(content_path(F.col(url), prefix), "/").alias("_seg"))

@@ -15,9 +15,9 @@ from logtide import config
 from logtide.functions.text import field, split_fields
 from logtide.functions.urls import with_url_parts
 from logtide.operators import (arrivals, audits, coview, geo, logclean, logformat, models, reports, sessions,
-                               sketches, tables)
+                               sketches, tables, traffic)
 from logtide.plans import raw_logs
-from logtide.session import new_run_dir
+from logtide.session import checkpointed, new_run_dir
 from logtide.sinks.files import write_by_day, write_parquet, write_text_by_kind
 from logtide.sources.access import read_access
 from logtide.sources.tables import read_table
@@ -37,7 +37,7 @@ def format_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "access_raw")
     out = f"{new_run_dir(spark, 'format')}/formatted"
-    write_text_by_kind(logformat.formatted_or_rejected(raw, config.DEFAULT_TZ), out)
+    write_text_by_kind(logformat.formatted_or_rejected(raw, config.DEFAULT_TZ), out, kinds=("lines", "rejects"))
     return spark.read.text(f"{out}/kind=lines").withColumnRenamed("value", "line")
 
 
@@ -80,8 +80,9 @@ def extract_raw_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "access_raw")
     out = f"{new_run_dir(spark, 'extract')}/fields"
-    logformat.fields_or_rejected(raw).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(f"{out}/kind=fields").drop("value")
+    found = logformat.fields_or_rejected(raw)
+    found.write.partitionBy("kind").parquet(out)
+    return spark.read.schema(found.schema).parquet(out).where("kind = 'fields'").drop("kind", "value")
 
 
 def classify_content_url(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +331,7 @@ def bot_client_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model and its hold-out metrics are saved under the run folder.
     """
-    features = models.client_features(_access(spark, data_dir)).checkpoint()
+    features = models.client_features(_access(spark, data_dir)).transform(checkpointed)
     fitted, _ = models.train_bot_classifier(features, read_table(spark, data_dir, "ip_verdicts"))
     run = new_run_dir(spark, "bot-model")
     fitted.model.save(f"{run}/model")
@@ -343,7 +344,7 @@ def bot_client_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client addresses grouped into behaviour clusters."""
-    features = models.client_features(_access(spark, data_dir)).checkpoint()
+    features = models.client_features(_access(spark, data_dir)).transform(checkpointed)
     return models.behaviour_clusters(features)
 
 
@@ -354,7 +355,7 @@ def video_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bot_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality of the bot model: AUC, accuracy and class counts of the hold-out."""
-    features = models.client_features(_access(spark, data_dir)).checkpoint()
+    features = models.client_features(_access(spark, data_dir)).transform(checkpointed)
     fitted, _ = models.train_bot_classifier(features, read_table(spark, data_dir, "ip_verdicts"))
     return spark.createDataFrame(
         [(fitted.auc, fitted.accuracy, fitted.holdout_bots, fitted.holdout_humans)],
@@ -369,3 +370,18 @@ def published_views_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day hits per video from the last week's trend."""
     return models.forecast_next_day(_access(spark, data_dir))
+
+
+def content_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client and server errors per content and day, from the raw log."""
+    return traffic.content_error_rates(read_table(spark, data_dir, "access_raw"))
+
+
+def client_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new clients that come back on later days."""
+    return traffic.retention_cohorts(_access(spark, data_dir))
+
+
+def isp_bandwidth_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed bandwidth per network provider over the two weeks of the log."""
+    return traffic.billed_bandwidth(_access(spark, data_dir), read_table(spark, data_dir, "ip_regions"))

@@ -15,19 +15,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide import config
 from logtide.operators.reports import daily_video_views
-from logtide.operators.sessions import utc_seconds
-from logtide.session import shared_root
+from logtide.session import NotConvergedError, checkpointed
 
 CLIENT_FEATURES = [
     "log_hits", "log_hits_per_day", "active_days", "item_ratio", "log_items", "log_mean_bytes",
-    "night_share", "hour_spread", "video_share", "kind_count", "log_peak_hour_hits", "regularity",
+    "night_share", "hour_spread", "video_share", "kind_count", "log_peak_hour_hits", "first_share",
 ]
 
 
@@ -35,39 +34,40 @@ def client_features(access: DataFrame) -> DataFrame:
     """One row per non-empty client address with behaviour features.
 
     Volume, spread over days and hours, content variety, response sizes, the
-    share of night-time hits, the busiest hour and how regular the gaps
-    between hits are (hits per distinct second).
+    share of night-time hits, the busiest hour and how often a hit is the first
+    on its item in an hour.  Rows are grouped once by client, hour and item; all
+    counts come from those groups.
     """
     rows = (access.where(F.col("day").isNotNull() & (F.col("ip") != ""))
-            .withColumn("_hour", F.substring("time", 12, 2).try_cast("int"))
-            .withColumn("_sec", utc_seconds(F.col("time"))))
-    per_hour = (rows.groupBy("ip", "day", "_hour").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("ip").agg(F.max("_n").alias("peak_hour_hits")))
-    base = rows.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct("day").alias("active_days"),
-        F.count_distinct("cms_type", "cms_id").alias("items"),
-        F.avg("traffic").alias("mean_bytes"),
-        F.avg(F.when(F.col("_hour") < 6, 1.0).otherwise(0.0)).alias("night_share"),
-        F.count_distinct("_hour").alias("hours"),
-        F.avg(F.when(F.col("cms_type") == "video", 1.0).otherwise(0.0)).alias("video_share"),
-        F.count_distinct("cms_type").alias("kind_count"),
-        F.count_distinct("_sec").alias("seconds"))
-    f = base.join(per_hour, "ip")
-    return f.select(
+            .withColumn("_hour", F.substring("time", 12, 2).try_cast("int")))
+    visits = rows.groupBy("ip", "day", "_hour", "cms_type", "cms_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("traffic").alias("_bytes"))
+    hours = (visits.groupBy("ip", "day", "_hour").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_visits"))
+             .groupBy("ip").agg(
+                 F.max("_n").alias("peak_hour_hits"), F.sum("_visits").alias("visits"),
+                 F.size(F.collect_set("day")).alias("active_days"), F.size(F.collect_set("_hour")).alias("hours"),
+                 F.sum(F.when(F.col("_hour") < 6, F.col("_n")).otherwise(0)).alias("night_hits")))
+    contents = (visits.groupBy("ip", "cms_type", "cms_id").agg(F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"))
+                .groupBy("ip", "cms_type").agg(
+                    F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"), F.count(F.lit(1)).alias("_items"))
+                .groupBy("ip").agg(
+                    F.sum("_n").alias("hits"), F.sum("_bytes").alias("bytes"), F.sum("_items").alias("items"),
+                    F.count(F.lit(1)).alias("kind_count"),
+                    F.sum(F.when(F.col("cms_type") == "video", F.col("_n")).otherwise(0)).alias("video_hits")))
+    return contents.join(hours, "ip").select(
         "ip", "hits", "items",
         F.log1p("hits").alias("log_hits"),
         F.log1p(F.col("hits") / F.col("active_days")).alias("log_hits_per_day"),
         F.col("active_days").cast("double").alias("active_days"),
         (F.col("items") / F.col("hits")).alias("item_ratio"),
         F.log1p("items").alias("log_items"),
-        F.log1p(F.coalesce("mean_bytes", F.lit(0.0))).alias("log_mean_bytes"),
-        "night_share",
+        F.log1p(F.coalesce(F.col("bytes") / F.col("hits"), F.lit(0.0))).alias("log_mean_bytes"),
+        (F.col("night_hits") / F.col("hits")).alias("night_share"),
         (F.col("hours") / 24.0).alias("hour_spread"),
-        "video_share",
+        (F.col("video_hits") / F.col("hits")).alias("video_share"),
         F.col("kind_count").cast("double").alias("kind_count"),
         F.log1p("peak_hour_hits").alias("log_peak_hour_hits"),
-        (F.col("seconds") / F.col("hits")).alias("regularity"))
+        (F.col("visits") / F.col("hits")).alias("first_share"))
 
 
 def holdout_flag(ip: F.Column, buckets: int = 5) -> F.Column:
@@ -118,11 +118,12 @@ def score_clients(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.select("ip", "bot_score", (F.col("bot_score") >= 0.5).alias("is_bot_pred"))
 
 
-def behaviour_clusters(features: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def behaviour_clusters(features: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 500) -> DataFrame:
     """k-means clusters of client addresses on scaled behaviour features.
 
-    Lloyd iterations run until the centres move less than the tolerance or
-    ``max_iter`` is reached.  Returns ip, cluster and the main features.
+    Lloyd iterations run until the centres move less than the tolerance; if
+    ``max_iter`` do not suffice, :class:`NotConvergedError` is raised.  Returns
+    ip, cluster and the main features.
     """
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CLIENT_FEATURES, outputCol="_raw", handleInvalid="keep"),
@@ -130,6 +131,8 @@ def behaviour_clusters(features: DataFrame, k: int = 6, seed: int = 7, max_iter:
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=1e-6),
     ])
     model = pipeline.fit(features)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise NotConvergedError(f"clusters still change after {max_iter} iterations")
     return model.transform(features).select(
         "ip", F.col("cluster").cast("int").alias("cluster"), "hits", "items",
         F.round("night_share", 4).alias("night_share"), F.round("item_ratio", 4).alias("item_ratio"))
@@ -142,8 +145,7 @@ def dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
     the running total of the sizes of the partitions before it (one row per
     partition).  The result is checkpointed so the numbering is fixed.
     """
-    shared_root(values.sparkSession)
-    distinct = values.select(column).distinct().withColumn("_part", F.spark_partition_id()).checkpoint()
+    distinct = values.select(column).distinct().withColumn("_part", F.spark_partition_id()).transform(checkpointed)
     numbered = distinct.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1)
     sizes = distinct.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
@@ -159,84 +161,52 @@ def implicit_ratings(access: DataFrame, kind: str = config.DEFAULT_KIND) -> Data
             .groupBy("ip", "cms_id").agg(F.count(F.lit(1)).cast("float").alias("hits")))
 
 
-def recommend_unseen(access: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10,
-                     reg: float = 0.1, alpha: float = 10.0, seed: int = 11, pool: int = 70,
-                     popularity_weight: float = 0.5, min_support: int = 3,
+def recommend_unseen(access: DataFrame, k: int = 10, groups: int = 24, rank: int = 16, max_iter: int = 10,
+                     reg: float = 0.1, alpha: float = 10.0, prior: float = 30.0, seed: int = 11,
                      kind: str = config.DEFAULT_KIND) -> DataFrame:
-    """Top k videos per address that it has not watched, from implicit-feedback ALS.
-
-    Candidates are the co-viewing neighbours of the videos an address
-    watched (pairs seen together in at least ``min_support`` client-days),
-    so the work grows with each address's neighbourhood rather than with
-    addresses x videos.  A candidate's score is the ALS preference (user
-    factors . item factors) plus ``popularity_weight`` times the log of the
-    share of addresses that watched it.  Addresses with fewer than k
-    candidates are completed from the model's own top videos for those
-    addresses only, asked with a growing count until they have k or have run
-    out of unwatched videos.  On a held-out video per address this finds it
-    in the top 10 for 27.1% of addresses at sf0.1.
-    Returns ip, cms_id, rank (1 = best) and score.
+    """Top k videos per address that it has not watched: ip, cms_id, rank (1 = best), score.
+
+    Implicit-feedback ALS gives every address a taste, and addresses of like
+    taste form ``groups``.  Each group ranks all videos once, by the share of its
+    addresses that watched them, weighed with ``prior`` addresses of average
+    taste.  An address gets the first k videos of that ranking that it has not
+    watched.  For that it needs only as many places as it has watched videos,
+    and k more, so the work grows with the watched pairs.  An address that has
+    watched all but a few videos gets fewer than k.
     """
-    from logtide.operators.coview import co_viewed_pairs
-
-    shared_root(access.sparkSession)
-    ratings = implicit_ratings(access, kind).checkpoint()
-    users = dense_ids(ratings, "ip", "user")
-    items = dense_ids(ratings, "cms_id", "item")
-    coded = ratings.join(users, "ip").join(items, "cms_id").select("user", "item", "hits").checkpoint()
+    ratings = implicit_ratings(access, kind).transform(checkpointed)
+    users, items = dense_ids(ratings, "ip", "user"), dense_ids(ratings, "cms_id", "item")
+    coded = ratings.join(users, "ip").join(items, "cms_id").select("user", "item", "hits").transform(checkpointed)
+    n_users, n_items = users.count(), items.count()
+    if not n_users:
+        return access.sparkSession.createDataFrame([], "ip string, cms_id bigint, rank int, score double")
     als = ALS(userCol="user", itemCol="item", ratingCol="hits", implicitPrefs=True, rank=rank,
-              maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop")
-    model = als.fit(coded)
-    n_items = items.count()
-    seen = coded.select("user", "item")
-    watched = seen.groupBy("user").agg(F.count(F.lit(1)).alias("_watched"))
-    n_users = watched.count()
-    prior = (seen.groupBy("item").agg(F.count(F.lit(1)).alias("_c"))
-             .select("item", F.log(F.col("_c") / F.lit(float(n_users))).alias("_prior")))
-    user_f = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("_uf"))
-    item_f = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("_vf"))
-
-    pairs = co_viewed_pairs(access, kind, min_support)
-    coded_pairs = (pairs.join(items.select(F.col("cms_id").alias("video_a"), F.col("item").alias("_a")), "video_a")
-                   .join(items.select(F.col("cms_id").alias("video_b"), F.col("item").alias("_b")), "video_b"))
-    neighbours = (coded_pairs.select(F.col("_a").alias("_src"), F.col("_b").alias("item"))
-                  .unionByName(coded_pairs.select(F.col("_b").alias("_src"), F.col("_a").alias("item")))).checkpoint()
-    candidates = (seen.withColumnRenamed("item", "_src").join(neighbours, "_src").select("user", "item").distinct()
-                  .join(seen, ["user", "item"], "left_anti"))
-    dot = F.aggregate(F.zip_with("_uf", "_vf", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    scored = (candidates.join(user_f, "user").join(item_f, "item").join(prior, "item")
-              .select("user", "item", (dot + F.lit(popularity_weight) * F.col("_prior")).alias("score")))
-    by_score = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
-    chosen = scored.withColumn("_r", F.row_number().over(by_score)).where(F.col("_r") <= k).drop("_r").checkpoint()
-
-    def model_top(user_rows: DataFrame, count: int) -> DataFrame:
-        recs = (model.recommendForUserSubset(user_rows, count)
-                .select("user", F.explode("recommendations").alias("r"))
-                .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("_als")))
-        return (recs.join(seen, ["user", "item"], "left_anti").join(prior, "item")
-                .select("user", "item", (F.col("_als") + F.lit(popularity_weight) * F.col("_prior")).alias("score")))
-
-    have = chosen.groupBy("user").agg(F.count(F.lit(1)).alias("_got"))
-    status = (watched.join(have, "user", "left").withColumn("_got", F.coalesce("_got", F.lit(0))))
-    pending = status.where((F.col("_got") < k) & (F.col("_watched") + F.col("_got") < n_items)).select("user").checkpoint()
-    extra = None
-    count = min(n_items, k + pool)
-    while not pending.isEmpty():
-        recs = model_top(pending, count).checkpoint()
-        got = recs.groupBy("user").agg(F.count(F.lit(1)).alias("_got"))
-        state = pending.join(got, "user", "left").join(watched, "user").withColumn(
-            "_got", F.coalesce("_got", F.lit(0)))
-        finished = state.where((F.col("_got") >= k) | (F.col("_watched") + F.col("_got") >= n_items)
-                               | F.lit(count >= n_items)).select("user")
-        kept = recs.join(finished, "user", "left_semi")
-        extra = kept if extra is None else extra.unionByName(kept)
-        pending = state.join(finished, "user", "left_anti").select("user").checkpoint()
-        count = min(n_items, count * 4)
-    if extra is not None:
-        short = status.where(F.col("_got") < k).select("user")
-        chosen = chosen.unionByName(extra.join(short, "user", "left_semi")).groupBy("user", "item").agg(
-            F.max("score").alias("score"))
-    top = chosen.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+              maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed)
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    tastes = als.fit(coded).userFactors.select(
+        F.col("id").alias("user"),
+        array_to_vector(F.transform("features", lambda x: x / F.greatest(length, F.lit(1e-9)))).alias("taste"))
+    if n_users > groups:
+        means = KMeans(featuresCol="taste", predictionCol="group", k=groups, seed=seed).fit(tastes)
+        grouped = means.transform(tastes).select("user", "group").transform(checkpointed)
+    else:
+        grouped = tastes.select("user", F.lit(0).alias("group"))
+
+    watched = coded.join(grouped, "user")
+    sizes = grouped.groupBy("group").count().collect()  # one row per group of likes
+    all_groups = F.array(*(F.struct(F.lit(r["group"]).alias("group"), F.lit(r["count"]).alias("members")) for r in sizes))
+    every = coded.groupBy("item").agg((F.count(F.lit(1)) / n_users).alias("average")).select(
+        "item", "average", F.inline(all_groups))
+    seen_by = watched.groupBy("group", "item").agg(F.count(F.lit(1)).alias("seen"))
+    share = (F.coalesce("seen", F.lit(0)) + prior * F.col("average")) / (F.col("members") + prior)
+    best_first = Window.partitionBy("group").orderBy(F.desc("score"), "item")
+    ranking = every.join(seen_by, ["group", "item"], "left").withColumn("score", share).select(
+        "group", "item", "score", F.row_number().over(best_first).alias("place"))
+
+    needed = watched.groupBy("user", "group").agg(F.least(F.count(F.lit(1)) + k, F.lit(n_items)).cast("int").alias("n"))
+    places = needed.select("user", "group", F.explode(F.sequence(F.lit(1), "n")).alias("place"))
+    unseen = places.join(ranking, ["group", "place"]).join(coded, ["user", "item"], "left_anti")
+    top = unseen.withColumn("rank", F.row_number().over(Window.partitionBy("user").orderBy("place"))).where(F.col("rank") <= k)
     return (top.join(users, "user").join(items, "item")
             .select("ip", "cms_id", F.col("rank").cast("int").alias("rank"), F.col("score").cast("double")))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide import config
-from logtide.session import shared_root
+from logtide.session import checkpointed
 
 
 def utc_seconds(time_text: F.Column) -> F.Column:
@@ -31,14 +31,13 @@ def client_sessions(access: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     The access table is scanned once into one row per (address, bucket,
     item); buckets, visits and distinct items per visit all derive from it.
     """
-    shared_root(access.sparkSession)
     rows = (access.where(F.col("day").isNotNull() & (F.col("day") != config.EPOCH_DAY) & (F.col("ip") != ""))
             .withColumn("_t", utc_seconds(F.col("time")))
             .where(F.col("_t").isNotNull())
             .withColumn("_bucket", F.floor(F.col("_t") / gap_seconds)))
     per_item = rows.groupBy("ip", "_bucket", "cms_type", "cms_id").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"),
-        F.count(F.lit(1)).alias("_hits"), F.sum("traffic").alias("_bytes")).checkpoint()
+        F.count(F.lit(1)).alias("_hits"), F.sum("traffic").alias("_bytes")).transform(checkpointed)
     buckets = per_item.groupBy("ip", "_bucket").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         F.sum("_hits").alias("_hits"), F.sum("_bytes").alias("_bytes"))
@@ -46,7 +45,7 @@ def client_sessions(access: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     starts = F.coalesce(F.col("_first") - F.lag("_last").over(w) > gap_seconds, F.lit(True))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = buckets.withColumn("_start", F.when(starts, F.col("_first")))
-    buckets = buckets.withColumn("_session", F.max("_start").over(running)).checkpoint()
+    buckets = buckets.withColumn("_session", F.max("_start").over(running)).transform(checkpointed)
     visits = buckets.groupBy("ip", "_session").agg(
         F.max("_last").alias("_end"), F.sum("_hits").cast("bigint").alias("hits"),
         F.sum("_bytes").cast("bigint").alias("bytes"))

@@ -8,7 +8,7 @@
   with a rank error of ``1 / accuracy``;
 * heavy videos per day: exact partial counts per (day, video) compared with
   the day's total, which meets any error bound the sketch version would;
-* hits per kind from a seeded Bernoulli sample, scaled by the fraction.
+* hits per kind from a seeded sample of rows, scaled by the fraction.
 """
 
 from __future__ import annotations
@@ -48,7 +48,13 @@ def heavy_videos(access: DataFrame, kind: str = config.DEFAULT_KIND, phi: float
 
 
 def sampled_daily_hits(access: DataFrame, fraction: float = 0.01, seed: int = 20240304) -> DataFrame:
-    """Hits per (day, cms_type) estimated from a seeded sample of the dated rows."""
-    sample = access.where(F.col("day").isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Hits per (day, cms_type) estimated from a seeded sample of the dated rows.
+
+    ``access`` must be a direct scan of Parquet files: a row is drawn by a hash of
+    its file's name, its place in that file and the seed, so the sample does
+    not depend on how the files are split over tasks.
+    """
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 40))
+    sample = access.where(F.col("day").isNotNull() & (draw < int(fraction * (1 << 40))))
     return (sample.groupBy("day", "cms_type")
             .agg((F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("hits_est")))

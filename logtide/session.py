@@ -3,18 +3,20 @@
 Jobs that write intermediate or final tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``.  That folder must be on shared
 storage (HDFS, an object store) so that any executor can read what another
-wrote, and so that a lost executor does not lose data.  Only a local-mode
-session without that setting gets a private temporary folder.
+wrote, and so that a lost executor does not lose data.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class NotConvergedError(RuntimeError):
+    """An iterative job used up its iterations before its result was stable."""
+
+
 def build_session(app_name: str = "logtide", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -40,11 +42,7 @@ def build_session(app_name: str = "logtide", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created if needed.
-
-    A cluster must name it in ``spark.checkpoint.dir``; a local session
-    without one gets a fresh temporary folder.
-    """
+    """The shared checkpoint folder of the session, as named in ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -53,9 +51,6 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logtide-"))
-        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder so jobs "
         "can checkpoint and stage tables that survive executor loss")
@@ -66,8 +61,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, without its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def spread(df: DataFrame, min_share: float = 0.25) -> DataFrame:
-    """Spread a narrow input over the cluster before CPU-heavy parsing.
+    """Spread a narrow scan over the cluster before CPU-heavy parsing.
+
+    For direct file scans only: counting the partitions of anything else would
+    run the shuffles below it.
 
     A scan of a few large row groups can yield so few partitions that most
     cores sit idle while lines are parsed.  When the scan would keep less

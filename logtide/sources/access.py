@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Schema of the clean access table.  Reading with it keeps the ``day``
@@ -25,5 +26,5 @@ def read_access(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path``, in a ``value`` column."""
-    return spark.read.text(path)
+    """One row per line of the text files under ``path``: log_file (its name) and value."""
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("log_file"), "value")

@@ -1,43 +1,42 @@
 """JSON Lines and CSV files with inferred schemas.
 
 Both readers infer types from every line of every file under the folder,
-subfolders included.  The JSON reader
-keeps lines that are not complete JSON objects out of the table and returns
-them separately, so one broken line does not fail or blank the load.
+subfolders included.  The JSON reader keeps lines that are not complete JSON
+objects out of the table and stores them aside, so one broken line does not
+fail or blank the load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+from logtide.session import new_run_dir
 
+def is_json_object(line: Column) -> Column:
+    """True for text that is exactly one complete JSON object.
 
-def read_json_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(rows of the well-formed lines, malformed lines as ``value``)."""
-    df = (spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-          .option("samplingRatio", 1.0).option("recursiveFileLookup", True).json(path))
-    if CORRUPT not in df.columns:
-        return df, spark.createDataFrame([], "value string")
-    data_columns = [c for c in df.columns if c != CORRUPT]
-    good = df.where(F.col(CORRUPT).isNull()).select(*data_columns)
-    # Spark refuses a query that reads only the corrupt-record column of a raw
-    # file, so one data column takes part in the (always non-NULL) coalesce.
-    text = F.coalesce(F.col(CORRUPT), F.col(data_columns[0]).cast("string")) if data_columns else F.col(CORRUPT)
-    bad = df.where(F.col(CORRUPT).isNotNull()).select(text.alias("value"))
-    return good, bad
+    The JSON parser ignores what follows a first value.  Text after the object
+    would break at least one of the two values that enclose the line here.
+    """
+    enclosed = [F.concat(F.lit(a), line, F.lit(b)) for a, b in (("[", "]"), ('{"line":', "}"))]
+    valid = F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT")
+    for text in enclosed:
+        valid = valid & F.try_parse_json(text).isNotNull()
+    return F.coalesce(valid, F.lit(False))
 
 
 def load_json_table(spark: SparkSession, path: str, table_path: str, malformed_path: str) -> DataFrame:
-    """Store the well-formed rows as Parquet and the malformed lines aside; return the table.
+    """Store the lines that are one JSON object each as a Parquet table; return the table.
 
-    Storing the rows once also lets later queries count or project them freely:
-    a query on a raw JSON scan may not reference only the corrupt-record column.
+    Types are inferred from all of these lines.  All other lines go to
+    ``malformed_path`` as ``value``, blank ones excepted.
     """
-    good, bad = read_json_lines(spark, path)
-    good.write.mode("errorifexists").parquet(table_path)
-    bad.write.mode("errorifexists").parquet(malformed_path)
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    lines.where(~is_json_object(F.col("value")) & (F.trim("value") != "")).write.mode("errorifexists").parquet(malformed_path)
+    objects = f"{new_run_dir(spark, 'json-objects')}/lines"
+    lines.where(is_json_object(F.col("value"))).write.text(objects)
+    spark.read.option("samplingRatio", 1.0).json(objects).write.mode("errorifexists").parquet(table_path)
     return spark.read.parquet(table_path)
 
 

@@ -17,6 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide.operators import audits, coview, models, sessions, sketches
+from logtide.session import NotConvergedError
+from logtide.sources.access import read_access
 from logtide.sources.tables import read_table
 
 ACCESS_SCHEMA = ("url string, cms_type string, cms_id bigint, traffic bigint, ip string, "
@@ -154,6 +156,8 @@ def test_sketches_stay_within_their_bounds(spark, sf001):
                          .select("day", "cms_type").collect())
     for r in sampled:
         n = exact_kind[(r["day"], r["cms_type"])]
+        if n <= 5:  # one drawn row already stands for a hundred
+            continue
         assert abs(r["hits_est"] - n) <= 4 * math.sqrt(n * 0.99 / 0.01)
 
 
@@ -223,22 +227,44 @@ def test_recommendations_skip_watched_videos(spark):
 def test_bot_classifier_scores_every_address(spark):
     rng = random.Random(4)
     rows, verdicts = [], []
-    for c in range(200):
-        bot = c % 4 == 0
+    for c in range(400):
+        bot = c % 3 == 0
         ip = f"4.4.{c // 250}.{c % 250}"
-        n = rng.randint(150, 300) if bot else rng.randint(1, 12)
-        for _ in range(n):
+        for _ in range(rng.randint(80, 160) if bot else rng.randint(1, 12)):
             hour = rng.randint(0, 23) if bot else rng.randint(8, 22)
             rows.append(_row(ip, datetime(2024, 3, 5, hour, rng.randint(0, 59)), vid=rng.randint(1, 500)))
         verdicts.append((ip, bot, datetime(2024, 2, 20)))
-    access = spark.createDataFrame(rows, ACCESS_SCHEMA)
-    features = models.client_features(access)
+    features = models.client_features(spark.createDataFrame(rows, ACCESS_SCHEMA))
+    assert "Expand" not in features._jdf.queryExecution().executedPlan().toString()
     fitted, held = models.train_bot_classifier(
         features, spark.createDataFrame(verdicts, "ip string, is_bot boolean, reviewed_at timestamp"))
-    assert fitted.auc is None or fitted.auc >= 0.85
+    assert fitted.holdout_bots >= 20 and fitted.holdout_humans >= 20
+    assert fitted.auc >= 0.85 and fitted.accuracy >= 0.8
     assert held.count() == fitted.holdout_bots + fitted.holdout_humans
     scores = models.score_clients(fitted.model, features).collect()
-    assert len(scores) == 200 and all(0.0 <= r["bot_score"] <= 1.0 for r in scores)
+    assert len(scores) == 400 and all(0.0 <= r["bot_score"] <= 1.0 for r in scores)
+
+
+@pytest.mark.parametrize("job", [
+    lambda spark, rows: models.behaviour_clusters(models.client_features(rows), k=3, max_iter=1),
+    lambda spark, rows: coview.coview_rank(coview.co_viewed_pairs(rows, min_support=1), max_iterations=1, block=1)])
+def test_too_few_iterations_are_an_error(spark, job):
+    rng = random.Random(8)
+    rows = [_row(f"5.5.5.{rng.randint(1, 40)}", datetime(2024, 3, 5, rng.randint(0, 23)), vid=rng.randint(1, 12)) for _ in range(400)]
+    with pytest.raises(NotConvergedError):
+        job(spark, spark.createDataFrame(rows, ACCESS_SCHEMA))
+
+
+def test_sample_does_not_depend_on_file_splits(spark, scratch):
+    rows = [_row(f"6.6.{i % 9}.{i % 200}", datetime(2024, 3, 5, i % 24), vid=i) for i in range(20000)]
+    options = {"parquet.block.size": 4096, "parquet.page.size": 512}
+    spark.createDataFrame(rows, ACCESS_SCHEMA).coalesce(2).write.options(**options).parquet(f"{scratch}/a")
+    found = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(sorted(map(tuple, sketches.sampled_daily_hits(read_access(spark, f"{scratch}/a"), 0.05).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and 15000 < sum(r[2] for r in found[0]) < 25000
 
 
 def test_recommendations_find_held_out_videos(spark, sf001):
