@@ -162,7 +162,7 @@ def implicit_ratings(access: DataFrame, kind: str = config.DEFAULT_KIND) -> Data
 
 
 def recommend_unseen(access: DataFrame, k: int = 10, groups: int = 24, rank: int = 16, max_iter: int = 10,
-                     reg: float = 0.1, alpha: float = 10.0, prior: float = 30.0, seed: int = 11,
+                     reg: float = 0.1, alpha: float = 10.0, prior: float = 150.0, seed: int = 11,
                      kind: str = config.DEFAULT_KIND) -> DataFrame:
     """Top k videos per address that it has not watched: ip, cms_id, rank (1 = best), score.
 
