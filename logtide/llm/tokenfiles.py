@@ -92,7 +92,7 @@ class PieceEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For slices of the column: all token ids, and the number of ids of each text."""
-        for _, _, data, offsets in text_slices(column, 2 * SLICE_BYTES):
+        for _, _, data, offsets in text_slices(column, 4 * SLICE_BYTES):
             if not len(data):
                 yield np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
                 continue
