@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
