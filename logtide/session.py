@@ -67,6 +67,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _file(spark: SparkSession, path: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def marked(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`set_mark` left a mark at ``path``."""
+    system, path = _file(spark, path)
+    return system.exists(path)
+
+
+def set_mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file that says that a step of a job is complete."""
+    system, path = _file(spark, path)
+    system.create(path).close()
+
+
 def spread(df: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Spread a narrow scan over the cluster before CPU-heavy parsing.
 

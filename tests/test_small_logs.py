@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import uuid
 from datetime import datetime
 
@@ -13,8 +15,9 @@ from logtide.functions.ip import ipv4_to_num
 from logtide.functions.text import strict_long
 from logtide.functions.timefmt import normalize_log_time
 from logtide.operators import arrivals, audits, logclean, reports, traffic
-from logtide.plans import publish, raw_logs
+from logtide.plans import publish, raw_logs, retention
 from logtide.sinks import jdbc
+from logtide.sinks.files import write_by_day
 from logtide.sources.access import ACCESS_SCHEMA, read_access
 from logtide.sources.files import load_json_table
 
@@ -150,6 +153,78 @@ def test_a_long_city_name_is_published(spark):
     assert jdbc.read(spark, target, publish.ReportTables().city_top).first()["city"] == city
 
 
+def test_cities_that_a_database_takes_as_equal_keep_their_rows(spark):
+    rank = lambda city: ("u", "video", 1, 1, "1.1.1.1", city, "2024-03-11 00:00:00", D1)
+    access = spark.createDataFrame([rank("Ulm"), rank("Ulm "), rank("Ulm  ")], ACCESS_SCHEMA)
+    target = database()
+    publish.publish_daily_reports(spark, access, target, day=D1)
+    assert {r["city"] for r in jdbc.read(spark, target, publish.ReportTables().city_top).collect()} == {"Ulm", "Ulm ", "Ulm  "}
+
+
+def test_nightly_run_replaces_the_days_it_covers_and_no_other(spark, ranges, scratch):
+    tables, target = publish.ReportTables(), database()
+    old = [(D1, 9, 5), (D2, 9, 5), ("20240310", 9, 5), ("20240310", 9, 5)]
+    jdbc.append(spark.createDataFrame(old, "day string, cms_id long, times long"), target, tables.views)
+    os.makedirs(f"{scratch}/logs")
+    page = lambda day, kind: (RAW % ("1.1.1.1", f"{day}/Mar/2024:12:00:00 +0000", 200, 5, 4)).replace("video", kind)
+    with open(f"{scratch}/logs/a.log", "w") as log:
+        log.write("\r\n".join([page(11, "video"), "too short", page("xx", "video")]))
+    with open(f"{scratch}/logs/b.log", "w") as log:
+        log.write("\n".join([page(11, "video"), page(12, "article")]))
+    ranges.write.parquet(f"{scratch}/ranges")
+    for _ in range(2):
+        command_line.main(["nightly", f"{scratch}/logs", f"{scratch}/ranges", f"{scratch}/table",
+                           "--url", target.url, "--driver", target.driver], spark)
+        assert sorted(map(tuple, jdbc.read(spark, target, tables.views).collect())) == [
+            ("20240310", 9, 5), ("20240310", 9, 5), (D1, 4, 2)]
+        assert rows(jdbc.read(spark, target, tables.traffic)) == {(D1, 4, 10)}
+        assert rows(jdbc.read(spark, target, tables.city_top)) == {(D1, 4, "Ulm", 2, 1)}
+    assert [r["value"] for r in raw_logs.read_rejects(spark, f"{scratch}/table").collect()] == ["too short"]
+
+
+@pytest.fixture()
+def client_table(spark, scratch) -> str:
+    clients = [(D1, "9.13.52.119"), (D1, "9.13.52.119"), (D1, "::1"), (D1, "1.2.3.256"), (D1, "1.2.3.4\n"), (D1, None),
+               (D2, "9.13.52.119"), (None, "010.1.1.001")]
+    write_by_day(spark.createDataFrame([("u", "video", 1, 1, ip, "Ulm", "t", day) for day, ip in clients], ACCESS_SCHEMA), f"{scratch}/access")
+    return f"{scratch}/access"
+
+
+MASKED = [("-", "010.1.1.0"), (D1, ""), (D1, ""), (D1, ""), (D1, "9.13.52.0"), (D1, "9.13.52.0"), (D2, "9.13.52.119")]
+
+
+def without_null(found: list[tuple]) -> list[tuple]:
+    return [r for r in found if r[1] is not None]
+
+
+def test_only_old_days_are_masked(spark, scratch, client_table):
+    untouched = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{client_table}/day={D2}/*.parquet")}
+    before = untouched()
+    for i, cutoff in enumerate([D1, D2, D2]):
+        command_line.main(["mask", client_table, f"{scratch}/work{i}", "--before", cutoff], spark)
+    found = read_access(spark, client_table).select(F.coalesce("day", F.lit("-")), "ip").collect()
+    assert sorted(without_null(map(tuple, found))) == MASKED and len(found) == 8
+    assert untouched() == before
+
+
+def test_masking_stopped_while_days_are_replaced_loses_nothing(spark, scratch, client_table, monkeypatch):
+    write = retention.write_by_day
+
+    def stops(df, path, replace):
+        if path == client_table:  # the day is gone and its new files are not there yet
+            os.rename(f"{client_table}/day={D1}", f"{scratch}/gone")
+            raise OSError("stopped")
+        write(df, path, replace=replace)
+
+    monkeypatch.setattr(retention, "write_by_day", stops)
+    with pytest.raises(OSError):
+        retention.mask_clients_before(spark, client_table, D2, f"{scratch}/work")
+    monkeypatch.undo()
+    for _ in range(2):
+        table = retention.mask_clients_before(spark, client_table, D2, f"{scratch}/work")
+        assert sorted(without_null((r["day"] or "-", r["ip"]) for r in table.collect())) == MASKED and table.count() == 8
+
+
 def test_command_line_from_text_logs_to_reports(spark, ranges, scratch, capsys):
     with open(f"{scratch}/edge.log", "w") as log:
         log.write("".join(RAW % ("1.1.1.1", f"{day}/Mar/2024:12:00:00 +0000", 200, 5, 4) + "\n" for day in (11, 11, 12)) + "too short\n")
