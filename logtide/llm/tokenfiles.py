@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtide.llm import codes
 from logtide.llm.files import write_file
-from logtide.llm.words import IS_SPACE, SLICE_BYTES, distinct_spans, text_slices
+from logtide.llm.words import IS_SPACE, SLICE_BYTES, joined_spans, span_hashes, text_slices
 
 FILE_TOKENS = 4_000_000
 END_ID = 0
@@ -27,6 +27,8 @@ END_ID = 0
 STRING_BYTES = 1 << 14
 #: Strings tokenised at a time.
 STRINGS = 32
+#: Pieces, and token ids of pieces, that a worker remembers from one slice to the next.
+KNOWN_PIECES, KNOWN_IDS = 1 << 19, 1 << 22
 
 _WORKER: dict = {}
 
@@ -57,10 +59,11 @@ def piece_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class PieceEncoder:
-    """Token ids of whole texts; each distinct piece of a slice is tokenised once.
+    """Token ids of whole texts; each distinct piece is tokenised once and then remembered.
 
-    The distinct pieces are joined into longer strings.  They are told apart
-    again by the number of bytes that each token stands for.
+    The new pieces of a slice are joined into longer strings.  They are told apart
+    again by the number of bytes that each token stands for.  What is remembered
+    has a fixed bound; beyond it, the worker starts afresh with the next slice.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -72,6 +75,26 @@ class PieceEncoder:
             self.widths[i] = len(token)  # byte-level vocabularies write each byte as one character
         for i, token in self.tokenizer.get_added_tokens_decoder().items():
             self.widths[i] = len(token.content.encode("utf-8"))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.pool = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)
+        self.first, self.count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
+        """Tokenise the pieces that are not known yet; ``hashes`` are sorted and distinct."""
+        if len(self.hashes) > KNOWN_PIECES or len(self.pool) > KNOWN_IDS:
+            self._forget()
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), dtype=bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != hashes[inside]
+        if new.any():
+            ids, at = self._tokenize(*joined_spans(data, starts[new], ends[new]))
+            self.hashes = np.insert(self.hashes, place[new], hashes[new])
+            self.first = np.insert(self.first, place[new], at[:-1] + len(self.pool))
+            self.count = np.insert(self.count, place[new], np.diff(at))
+            self.pool = np.concatenate([self.pool, ids])
 
     def _tokenize(self, data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of consecutive pieces, and where each piece's ids begin and end."""
@@ -97,11 +120,12 @@ class PieceEncoder:
                 yield np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
                 continue
             starts, ends = piece_spans(data, offsets)
-            distinct, begins, which = distinct_spans(data, starts, ends)
-            pool, at = self._tokenize(distinct, begins)
-            lengths = np.diff(at)[which]
+            hashes, example, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+            self._learn(data, starts[example], ends[example], hashes)
+            known = np.searchsorted(self.hashes, hashes)
+            first, lengths = self.first[known][which], self.count[known][which]
             total = np.append(0, np.cumsum(lengths))
-            ids = pool[np.repeat(at[which] - total[:-1], lengths) + np.arange(total[-1])]
+            ids = self.pool[np.repeat(first - total[:-1], lengths) + np.arange(total[-1])]
             yield ids, np.diff(total[np.searchsorted(starts, offsets)])
 
 

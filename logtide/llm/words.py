@@ -119,12 +119,17 @@ def _long_hash(data: np.ndarray, values: np.ndarray) -> np.uint64:
     return np.uint64(total)
 
 
+def joined_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans, one after the other: (bytes, where each begins and the end)."""
+    sizes = ends - starts
+    begins = np.append(0, np.cumsum(sizes))
+    return data[np.repeat(starts - begins[:-1], sizes) + np.arange(begins[-1])], begins
+
+
 def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct spans, one after the other: (bytes, where each begins and the end, each span's place)."""
     _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    sizes = ends[first] - starts[first]
-    begins = np.append(0, np.cumsum(sizes))
-    return data[np.repeat(starts[first] - begins[:-1], sizes) + np.arange(begins[-1])], begins, which
+    return *joined_spans(data, starts[first], ends[first]), which
 
 
 def rows_of(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
