@@ -21,3 +21,9 @@ def write_file(folder: str, name: str, content: bytes) -> None:
     with system.open_output_stream(hidden) as out:
         out.write(content)
     system.move(hidden, posixpath.join(path, name))
+
+
+def open_file(folder: str, name: str):
+    """A file of ``folder`` for reading at any place."""
+    system, path = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
+    return system.open_input_file(posixpath.join(path, name))

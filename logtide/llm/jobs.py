@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import language, mixing, neardup, pieces, pii, quality, search, sharding, tokenfiles
+from logtide.llm import chat, infill, language, mixing, neardup, negatives, pieces, pii, quality, search, sharding, tokenfiles
 from logtide.llm.store import stored
 from logtide.session import new_run_dir
 from logtide.sources.tables import read_table
@@ -76,3 +76,27 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector of ``embeddings(vec_id, label, embedding)``."""
+    vectors = embeddings.select(F.col("vec_id").alias("id"), "label", search.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return negatives.hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Write ``turns(conv_id, turn, role, text)`` in the chat template and describe each conversation as read back."""
+    found = chat.read_conversations(stored(chat.format_reply_trees(stored(chat.chains(turns), "messages")), "conversations"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select(
+        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned_text").cast("long").alias("loss_chars"), F.sha2("learned_text", 256).alias("loss_sha256"),
+        F.length("conversation").cast("long").alias("formatted_chars"))
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, with digests of the example and of the text restored from it."""
+    found = infill.restore_texts(infill.infill_examples(read_table(spark, data_dir, "documents")))
+    return found.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
