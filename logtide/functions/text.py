@@ -41,6 +41,11 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
+def one_line(text: Column | str) -> Column:
+    """Text for a line of a text file: line breaks inside it are written as in URLs, ``%0D`` and ``%0A``."""
+    return F.replace(F.replace(_col(text), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
 def strict_long(text: Column | str) -> Column:
     """Sign and digits only, within 64 bits, else NULL."""
     c = _col(text)

@@ -67,6 +67,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written_once(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """``df`` computed once, stored as Parquet in the shared folder (in folders by a column, if named) and read back."""
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path, partitionBy=by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _file(spark: SparkSession, path: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

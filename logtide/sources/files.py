@@ -8,35 +8,39 @@ fail or blank the load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.session import new_run_dir
+from logtide.sinks.files import write_text_by_kind
 
-def is_json_object(line: Column) -> Column:
-    """True for text that is exactly one complete JSON object.
 
-    The JSON parser ignores what follows a first value.  Text after the object
-    would break at least one of the two values that enclose the line here.
+def with_json_kind(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``kind``: 'objects' for text that is exactly one complete JSON object, else 'others'.
+
+    The JSON parser ignores what follows a first value.  So each line is parsed
+    once, as the first item of a list that ends with a checksum of the line: text
+    that closes the list early can't hold its own checksum.
     """
-    enclosed = [F.concat(F.lit(a), line, F.lit(b)) for a, b in (("[", "]"), ('{"line":', "}"))]
-    valid = F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT")
-    for text in enclosed:
-        valid = valid & F.try_parse_json(text).isNotNull()
-    return F.coalesce(valid, F.lit(False))
+    mark = F.xxhash64(value)
+    listed = lines.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(","), mark.cast("string"), F.lit("]"))))
+    alone = F.try_variant_get("_list", "$[1]", "bigint") == mark
+    is_object = F.schema_of_variant(F.try_variant_get("_list", "$[0]", "variant")).startswith("OBJECT")
+    return listed.withColumn("kind", F.when(alone & is_object, "objects").otherwise("others")).drop("_list")
 
 
 def load_json_table(spark: SparkSession, path: str, table_path: str, malformed_path: str) -> DataFrame:
     """Store the lines that are one JSON object each as a Parquet table; return the table.
 
     Types are inferred from all of these lines.  All other lines go to
-    ``malformed_path`` as ``value``, blank ones excepted.
+    ``malformed_path`` as ``value``, blank ones excepted.  One pass over the files
+    parses every line once and stores both kinds apart.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    lines.where(~is_json_object(F.col("value")) & (F.trim("value") != "")).write.mode("errorifexists").parquet(malformed_path)
-    objects = f"{new_run_dir(spark, 'json-objects')}/lines"
-    lines.where(is_json_object(F.col("value"))).write.text(objects)
-    spark.read.option("samplingRatio", 1.0).json(objects).write.mode("errorifexists").parquet(table_path)
+    lines = spark.read.option("recursiveFileLookup", True).text(path).where(F.trim("value") != "")
+    sorted_lines = f"{new_run_dir(spark, 'json-lines')}/lines"
+    write_text_by_kind(with_json_kind(lines), sorted_lines, text="value", kinds=("objects", "others"))
+    spark.read.text(f"{sorted_lines}/kind=others").write.mode("errorifexists").parquet(malformed_path)
+    spark.read.option("samplingRatio", 1.0).json(f"{sorted_lines}/kind=objects").write.mode("errorifexists").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
