@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.files import write_file
+from logtide.llm.files import make_folder, write_file
 from logtide.llm.store import stored
 
 #: Fields of a header line by archive version; the URL is first and may hold spaces.
@@ -113,15 +113,22 @@ def warc_record(archive: str, capture: Capture, original: tuple[str, str, str] |
     return gzip.compress(text.encode("utf-8") + block + b"\r\n\r\n", compresslevel=6, mtime=0)
 
 
+def warc_name(archive: str) -> str:
+    """Name of the WARC file that an archive becomes."""
+    return re.sub(r"(\.arc)?(\.gz)?$", "", archive.rsplit("/", 1)[-1]) + ".warc.gz"
+
+
 def _indexed(order_header: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
                 rows = []
                 for c in read_arc(content.as_py(), name):
-                    if c.offset and c.head:
+                    if not c.offset:
+                        rows.append((name, 0, None, warc_name(name), None, None, None))
+                    elif c.head:
                         order = http_header(c.head, order_header) or ""
-                        rows.append((name, c.offset, int(order) if order.isdecimal() else None, c.fields["url"],
+                        rows.append((name, c.offset, int(order) if re.fullmatch(r"-?[0-9]{1,18}", order) else None, c.fields["url"],
                                      timestamp(c.fields["date"]), digest(c.payload), len(c.payload)))
                 columns = list(zip(*rows)) or [()] * 7
                 kinds = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64())
@@ -137,7 +144,7 @@ def _converted(folder: str):
                 revisits = {r["offset"]: (record_id(r["archive"], r["first"]), r["url"], r["date"])
                             for r in batch.column("revisits")[i].as_py() or ()}
                 records = [warc_record(name, c, revisits.get(c.offset)) for c in read_arc(batch.column("content")[i].as_py(), name)]
-                file = re.sub(r"(\.arc)?(\.gz)?$", "", name.rsplit("/", 1)[-1]) + ".warc.gz"
+                file = warc_name(name)
                 write_file(folder, file, b"".join(records))
                 yield pa.RecordBatch.from_pydict({"file": [file], "records": [len(records)], "revisits": [len(revisits)]})
     return run
@@ -150,11 +157,16 @@ def convert_archives(archives: DataFrame, folder: str, order_header: str = "Date
     the highest whole number in the HTTP header ``order_header`` stays a full
     response; then the latest capture, then archive name and place decide.
     Returns the plan of one row per file (file, records, revisits); the files are
-    written when it runs.  Archive names must differ.  An archive with a broken
-    header line or a cut-off record raises an error.
+    written when it runs.  A broken header line, a cut-off record and two archives
+    that would become the same file raise an error.  Without archives there are no
+    files, and an archive without content becomes an empty one.
     """
+    make_folder(folder)
     index = stored(archives.mapInArrow(
         _indexed(order_header), "archive string, offset long, order long, url string, date string, digest string, bytes long"), "arc-index")
+    twice = index.where("offset = 0").groupBy("url").count().where("count > 1").first()
+    if twice:
+        raise ValueError(f"{twice['count']} archives would become the file {twice['url']}")
     place = F.struct("order", "date", "archive", "offset", "url")
     kept = index.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
     copies = index.where(F.col("bytes") >= least_bytes).join(kept, "digest").where(
@@ -197,8 +209,21 @@ def read_warcs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the gzipped WARC files in ``folder``.
 
     Returns record_id, record_type, url, date, refers_to, payload_digest,
-    payload_bytes (null for revisits, which hold no payload) and http_headers.
+    payload_bytes (null for revisits, which hold no payload) and http_headers.  A
+    folder without files gives no rows.
     """
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(
         _read, "record_id string, record_type string, url string, date string, refers_to string, payload_digest string, "
                "payload_bytes long, http_headers string")
+
+
+def with_originals(records: DataFrame) -> DataFrame:
+    """``records`` of ``read_warcs`` with payload sizes for revisits too, and ``original_headers``.
+
+    A revisit has the payload of the response that it refers to; original_headers
+    are that response's HTTP headers, and null for other records.
+    """
+    full = records.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes"), F.col("http_headers").alias("original_headers"))
+    return records.join(full, "refers_to", "left").withColumn(
+        "payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes")

@@ -13,18 +13,22 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bounds of the labelled sample: passages per language, and characters of each.
-PASSAGES = 60
-PASSAGE_CHARS = 500
+#: Bounds of the labelled sample: texts per language, and characters of all of them.
+SAMPLE_TEXTS, SAMPLE_CHARS = 60, 40_000
+#: Texts up to this length are chosen first.
+USUAL_CHARS = 1000
 UNDETERMINED = "und"
 
-_OTHER = re.compile(r"[\W\d_]+")
+# Besides decimal digits, word characters include other numbers, such as fractions and circled digits.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_OTHER = re.compile(rf"[\W_{_NUMBERS}]+")
 _WORKER: dict = {}
 
 
@@ -85,21 +89,25 @@ def _models(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, dict, float
     return _WORKER["models"]
 
 
-def labelled_sample(labelled: DataFrame, passages: int = PASSAGES, chars: int = PASSAGE_CHARS) -> tuple[tuple[str, str], ...]:
+def labelled_sample(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
     """(language, labelled text) for each language of ``labelled(doc_id, text, lang)``.
 
-    Takes one passage of at most ``chars`` characters from each of at most
-    ``passages`` documents per language, chosen by a hash of doc_id.  The sample
-    is collected; it grows with the number of languages only.
+    Takes at most ``texts`` whole texts per language, and no more of them than fit
+    in ``chars`` characters; the first is taken whatever its length.  Texts of up
+    to ``USUAL_CHARS`` characters come first, in the order of a hash of doc_id, then
+    longer ones by length.  The sample is collected on the driver; it grows with the number of
+    languages only.
     """
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.where("lang is not null and text is not null").select(
-        "doc_id", "lang", F.substring("text", 1, chars).alias("text")).where(F.col("text").rlike(r"\p{L}"))
-    rows = usable.withColumn("n", F.row_number().over(pick)).where(F.col("n") <= passages).collect()
-    texts: dict[str, list[str]] = {}
+    usable = labelled.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    pick = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(USUAL_CHARS)), F.xxhash64("doc_id"), "doc_id")
+    first = usable.select("doc_id", "lang", F.length("text").alias("size")).withColumn("n", F.row_number().over(pick)).where(F.col("n") <= texts)
+    upto = F.sum("size").over(Window.partitionBy("lang").orderBy("n"))
+    chosen = first.withColumn("upto", upto).where((F.col("upto") <= chars) | (F.col("n") == 1)).select("doc_id", "lang", "n")
+    rows = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
+    found: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["n"])):
-        texts.setdefault(row["lang"], []).append(letters(row["text"]))
-    return tuple((lang, " ".join(parts)) for lang, parts in texts.items())
+        found.setdefault(row["lang"], []).append(letters(row["text"]))
+    return tuple((lang, " ".join(parts)) for lang, parts in found.items())
 
 
 def _predict(samples: tuple[tuple[str, str], ...]):

@@ -2,15 +2,18 @@
 
 Each source gets a target number of words.  A target above the source's own
 size first takes whole copies of every document.  The rest is drawn without
-replacement: documents are ranked by their random odds divided by the odds of
-being included, and taken in that order until the words still missing are
-filled.  Sources have unequal inclusion odds; the draw depends on the document
-id and the seed only, so reruns agree whatever the partitioning.
+replacement and with unequal probabilities: a document's chance grows with its
+number of words, so that long documents, which hold most of the words, are not
+left to luck.  Documents whose chance reaches one are taken for certain.  The others are
+ranked by their random odds divided by the odds of being included, and taken in
+that order until the words still missing are filled.  The draw depends on the
+document id and the seed only, so reruns agree whatever the partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +24,13 @@ from logtide.llm.words import word_counts
 
 #: Sources up to which the plan is broadcast to the documents; beyond that they are joined by source.
 BROADCAST_SOURCES = 200_000
+#: The number of words of a row's text, as ``document_sizes`` counts them.
+WORDS = r"coalesce(regexp_count(doc.text, '[^\\x20\\x09-\\x0D]+'), 0)"
 #: Most copies of a document that a mix may hold.
 MOST_COPIES = 3
 SEED = 20240304
+#: Share of a source's missing words that may be left to the last document, and most cuts to get there.
+GAP, MOST_CUTS = 0.002, 6
 
 
 def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,38 +76,46 @@ def _draw(doc_id: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(1 << 53)
 
 
-def _rank(draw: Column, share: Column) -> Column:
+def _chance(size: Column, per_word: Column) -> Column:
+    """Probability of including a document; one without words counts as one word."""
+    return F.least(F.greatest(size, F.lit(1)) * per_word, F.lit(1.0))
+
+
+def _rank(draw: Column, chance: Column) -> Column:
     """Pareto rank: random odds over inclusion odds; the smallest are taken first."""
-    return F.try_divide(draw * (1 - share), (1 - draw) * share)
+    return F.try_divide(draw * (1 - chance), (1 - draw) * chance)
 
 
-def source_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = SEED) -> DataFrame:
-    """How many copies a document gets, as one row per source.
+def inclusion_rates(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(source, per_word): the chance per word that is expected to give each source its missing words.
 
-    Returns source, source_size, target, copies (whole copies of every
-    document), share (inclusion probability of one more), last_rank (the highest
-    Pareto rank that still fits) and filler_id (the one further document whose
-    size comes nearest to the words then missing; null when none helps).
-
-    The cut is found in two steps, so no task gets more than about the square
-    root of a source's documents: word totals of equal intervals of the draw
-    locate the interval in which the source's missing words run out, and only
-    that interval is sorted.
+    ``wanted`` has source as ``s``, and missing.  Documents above some size are
+    certain.  From the largest size down, the first at which the rate leaves no
+    smaller document above certainty is that size.  Works on one row per source
+    and distinct size.
     """
-    targets = source_targets(sizes, weights)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    # Rounding errors of the level must not turn a full copy into a near-certain draw.
-    copies = F.floor(rate + 1e-9)
-    targets = stored(targets.withColumn("copies", copies).withColumn(
-        "share", F.greatest(rate - copies, F.lit(0.0))), "source-targets")
-    wanted = targets.where("share > 0").select(
-        F.col("source").alias("s"), "share", "n_docs",
-        (F.col("target") - F.col("copies") * F.col("source_size")).alias("missing"))
-    draws = sizes.select("doc_id", "source", "size", _draw(F.col("doc_id"), seed).alias("draw"))
-    drawn = draws.join(wanted, draws["source"].eqNullSafe(wanted["s"])).select(
-        "doc_id", "source", "size", "missing", _rank(F.col("draw"), F.col("share")).alias("rank"),
-        F.floor(F.col("draw") * F.ceil(F.sqrt("n_docs"))).alias("part"))
-
+    counts = sizes.groupBy("source", "size").agg(F.count("*").alias("n"))
+    counts = counts.join(wanted, counts["source"].eqNullSafe(wanted["s"])).select("s", "size", "n", "missing")
+    down = Window.partitionBy("s").orderBy(F.desc("size"))
+    larger = F.coalesce(F.sum(F.col("size") * F.col("n")).over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    squares = F.sum(F.col("size").cast("double") * F.col("size") * F.col("n")).over(
+        down.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rates = counts.withColumn("per_word", F.try_divide(F.col("missing") - larger, squares))
+    fits = F.col("per_word") * F.col("size") <= 1 + 1e-9
+    return rates.where(fits & (F.col("per_word") >= 0)).groupBy("s").agg(F.max_by("per_word", "size").alias("per_word")).select(
+        F.col("s").alias("r"), "per_word")
+
+
+def _cut(drawn: DataFrame) -> DataFrame:
+    """Per source (as ``c``), how far its missing words reach in rank order: last_rank, most, gap.
+
+    Documents with more words than are missing (``most``) are left out.  ``gap`` counts the
+    words that stay missing.  The cut is found in two steps, so no task gets more
+    than about the square root of a source's documents: word totals of equal
+    intervals of the rank locate the interval in which the missing words run out,
+    and only that interval is sorted.
+    """
+    drawn = drawn.where("size <= missing")
     parts = drawn.groupBy("source", "part", "missing").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("part"))
     cut = parts.withColumn("before", upto - F.col("words")).where("before <= missing").groupBy("source").agg(
@@ -110,33 +125,72 @@ def source_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed:
     within = Window.partitionBy("source").orderBy("rank", "size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     filled = edge.withColumn("filled", F.col("before") + F.sum("size").over(within))
     fits = F.col("filled") <= F.col("missing")
-    last = filled.groupBy("source").agg(
+    return filled.groupBy(F.col("source").alias("c")).agg(
         # Without a document that fits, everything ranked before this interval is taken.
         F.coalesce(F.max(F.when(fits, F.col("rank"))), F.min("rank") * (1 - 1e-15)).alias("last_rank"),
+        F.first("missing").alias("most"),
         (F.first("missing") - F.coalesce(F.max(F.when(fits, F.col("filled"))), F.first("before"))).alias("gap"))
-    last = stored(last.select(F.col("source").alias("c"), "last_rank", "gap"), "mix-cuts")
+
+
+def _taken(rank: Column, size: Column) -> Column:
+    return F.exists("cuts", lambda cut: (rank <= cut["last_rank"]) & (size <= cut["most"]))
+
+
+def source_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = SEED) -> DataFrame:
+    """How many copies a document gets, as one row per source.
+
+    Returns source, source_size, target, copies (whole copies of every
+    document), per_word (chance of one more, for each word), cuts (a document with at most
+    ``most`` words and a Pareto rank up to ``last_rank`` gets one more) and filler_id (the
+    one further document whose size comes nearest to the words then missing; null
+    when none helps).
+
+    Usually one cut fills a source.  Where a long document didn't fit and left a
+    gap, documents that fit into the gap fill it in the same order.
+    """
+    targets = source_targets(sizes, weights)
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    # Rounding errors of the level must not turn a full copy into a near-certain draw.
+    copies = F.floor(rate + 1e-9)
+    targets = stored(targets.withColumn("copies", copies).withColumn(
+        "missing", F.when(rate - copies > 1e-9, F.col("target") - copies * F.col("source_size"))), "source-targets")
+    wanted = targets.where("missing > 0").select(F.col("source").alias("s"), "n_docs", "missing")
+    rates = stored(inclusion_rates(sizes, wanted), "inclusion-rates")
+    wanted = wanted.join(rates, wanted["s"].eqNullSafe(rates["r"])).drop("r")
+    chance = _chance(F.col("size"), F.col("per_word"))
+    ranked = sizes.join(wanted, sizes["source"].eqNullSafe(wanted["s"])).withColumn("rank", _rank(_draw(F.col("doc_id"), seed), chance))
+    place = F.floor(F.col("rank") / (1 + F.col("rank")) * F.ceil(F.sqrt("n_docs")))
+    drawn = ranked.select("doc_id", "source", "size", "missing", "rank", F.when(chance < 1, place).otherwise(-1).alias("part"))
+
+    steps = [stored(_cut(drawn), "mix-cuts")]
+    while len(steps) < MOST_CUTS and not (wide := steps[-1].where(F.col("gap") > GAP * F.col("most"))).isEmpty():
+        again = drawn.drop("missing").join(wide, drawn["source"].eqNullSafe(wide["c"])).where(F.col("rank") > F.col("last_rank"))
+        steps.append(stored(_cut(again.withColumn("missing", F.col("gap")).drop("c", "last_rank", "most", "gap")), "mix-cuts"))
+    cuts = reduce(DataFrame.union, steps).groupBy("c").agg(
+        F.collect_list(F.struct("last_rank", "most")).alias("cuts"), F.min("gap").alias("gap"))
+    cuts = stored(cuts, "mix-cuts")
 
     error = F.abs(F.col("size") - F.col("gap"))
-    rest = drawn.join(last, drawn["source"].eqNullSafe(last["c"])).where(
-        (F.col("rank") > F.col("last_rank")) & (error < F.col("gap")))
+    rest = drawn.join(cuts, drawn["source"].eqNullSafe(cuts["c"])).where(~_taken(F.col("rank"), F.col("size")) & (error < F.col("gap")))
     fillers = rest.groupBy("source").agg(F.min(F.struct(error, "rank", "doc_id")).alias("best")).select(
         F.col("source").alias("f"), F.col("best.doc_id").alias("filler_id"))
-    return targets.join(last, targets["source"].eqNullSafe(last["c"]), "left").join(
-        fillers, targets["source"].eqNullSafe(fillers["f"]), "left").select(
-        "source", "source_size", "target", "copies", "share", "last_rank", "filler_id")
+    for found, key in ((cuts, "c"), (fillers, "f"), (rates, "r")):
+        targets = targets.join(found, targets["source"].eqNullSafe(found[key]), "left")
+    return targets.select("source", "source_size", "target", "copies", "per_word", "cuts", "filler_id")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
+def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED, size: str = "doc.size") -> DataFrame:
     """How often the mix takes each row of ``docs``: doc, source_size, target, copies.
 
-    ``doc`` holds the row with all its columns; doc_id and source are needed.
+    ``doc`` holds the row with all its columns; doc_id and source are needed, and
+    ``size`` is an expression for its number of words.
     Rows that are taken no time stay, with 0 copies.  Rows with equal ids share
     a draw.
     """
     few = plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
     joined = rows.join(F.broadcast(plan) if few else plan, F.col("doc.source").eqNullSafe(plan["source"]), "left")
-    more = (_rank(_draw(F.col("doc.doc_id"), seed), F.col("share")) <= F.col("last_rank")) | (
+    more = _taken(_rank(_draw(F.col("doc.doc_id"), seed), _chance(F.expr(size), F.col("per_word"))), F.expr(size)) | (
         F.col("doc.doc_id") == F.col("filler_id"))
     return joined.select("doc", "source_size", "target",
                          (F.col("copies") + F.coalesce(more, F.lit(False)).cast("int")).cast("int").alias("copies"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,12 +121,21 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     return out
 
 
+def failed_rules(measures: dict[str, np.ndarray]) -> np.ndarray:
+    """One bit per rule that each text fails."""
+    table = pd.DataFrame(measures)
+    bits = np.zeros(len(table), dtype=np.int64)
+    for k, fails in enumerate(RULES.values()):
+        bits |= table.eval(fails).to_numpy(dtype=np.int64) << k
+    return bits
+
+
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = measure(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), *(pa.array(values[name]) for name in MEASURES)],
-            ["doc_id", *MEASURES])
+            [batch.column("doc_id").cast(pa.int64()), *(pa.array(values[name]) for name in MEASURES), pa.array(failed_rules(values))],
+            ["doc_id", *MEASURES, "failed"])
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
@@ -135,9 +145,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     A null or empty text has no words and fails ``too_few_words`` only.
     Repeated rows give repeated results; other columns are ignored.
     """
-    schema = ", ".join(["doc_id long", *(f"{name} long" for name in MEASURES)])
-    failed = sum((F.when(F.expr(fails), 1 << k).otherwise(0) for k, fails in enumerate(RULES.values())), F.lit(0))
-    return docs.select("doc_id", "text").mapInArrow(_measured, schema).withColumn("failed", failed.cast("long"))
+    schema = ", ".join(f"{name} long" for name in ("doc_id", *MEASURES, "failed"))
+    return docs.select("doc_id", "text").mapInArrow(_measured, schema)
 
 
 def mask_of(policy: str) -> int:
@@ -174,18 +183,12 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 def filter_documents(docs: DataFrame, policy: str) -> DataFrame:
     """The rows of ``docs`` whose text passes a policy, with all their columns.
 
-    The rules are evaluated where the rows are, so no text is shuffled.
+    Each row's ledger bits are found where the row is, so no text is shuffled.
     """
-    rejecting = [RULES[rule] for rule in POLICIES[policy]]
+    mask = mask_of(policy)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pandas as pd
-
         for batch in batches:
-            values = pd.DataFrame(measure(batch.column("text")))
-            failed = np.zeros(len(values), dtype=bool)
-            for fails in rejecting:
-                failed |= values.eval(fails).to_numpy()
-            yield batch.filter(pa.array(~failed))
+            yield batch.filter(pa.array(failed_rules(measure(batch.column("text"))) & mask == 0))
 
     return docs.mapInArrow(run, docs.schema)

@@ -114,10 +114,14 @@ def _select(k: int):
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:
-    """floor(scale * x) of each component; null if any component is null or not finite."""
+    """floor(scale * x) of each component; null if any component is null or not finite.
+
+    An error if a scaled component doesn't fit in 63 bits.
+    """
     wide = F.transform(vector, lambda x: x.cast("double") * float(scale))
-    fine = F.forall(wide, lambda x: F.coalesce(F.abs(x) < 9e18, F.lit(False)) & ~F.isnan(x))
-    return F.when(fine, F.transform(wide, lambda x: F.floor(x)))
+    fine = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    too_large = F.raise_error(F.lit("a vector component is too large to become a whole number")).cast("long")
+    return F.when(fine, F.transform(wide, lambda x: F.when(F.abs(x) < 9e18, F.floor(x)).otherwise(too_large)))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:

@@ -21,10 +21,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    groups = neardup.near_duplicates(docs)
+    """One document of each group of near duplicates: that with the smallest id.
+
+    Of a row that occurs several times, one stays.
+    """
+    groups = stored(neardup.near_duplicates(docs), "near-duplicate-groups")
     extra = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    again = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(again, "doc_id", "left_semi").select(docs.columns).distinct())
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target weights."""
     plan = stored(mixing.source_plan(stored(mixing.document_sizes(docs), "document-sizes")), "mix-plan")
-    return mixing.with_copies(docs, plan).where("copies > 0").select(
+    return mixing.with_copies(docs, plan, size=mixing.WORDS).where("copies > 0").select(
         "doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.llm import codes
-from logtide.llm.files import write_file
-from logtide.llm.words import IS_SPACE, SLICE_BYTES, joined_spans, span_hashes, text_slices
+from logtide.llm.files import make_folder, write_file
+from logtide.llm.words import IS_SPACE, SLICE_BYTES, distinct_spans, joined_spans, text_slices
 
 FILE_TOKENS = 4_000_000
 END_ID = 0
@@ -78,23 +78,21 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.pool = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)
-        self.first, self.count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.places: dict[bytes, int] = {}
+        self.pool, self.first = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
-    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        """Tokenise the pieces that are not known yet; ``hashes`` are sorted and distinct."""
-        if len(self.hashes) > KNOWN_PIECES or len(self.pool) > KNOWN_IDS:
+    def _learn(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The place of each of the consecutive, distinct pieces; new ones are tokenised."""
+        if len(self.places) > KNOWN_PIECES or len(self.pool) > KNOWN_IDS:
             self._forget()
-        place = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), dtype=bool)
-        inside = place < len(self.hashes)
-        new[inside] = self.hashes[place[inside]] != hashes[inside]
+        raw, at, known = data.tobytes(), begins.tolist(), len(self.places)
+        places = np.array([self.places.setdefault(raw[a:b], len(self.places)) for a, b in zip(at[:-1], at[1:])])
+        new = places >= known
         if new.any():
-            ids, at = self._tokenize(*joined_spans(data, starts[new], ends[new]))
-            self.hashes = np.insert(self.hashes, place[new], hashes[new])
-            self.first = np.insert(self.first, place[new], at[:-1] + len(self.pool))
-            self.count = np.insert(self.count, place[new], np.diff(at))
-            self.pool = np.concatenate([self.pool, ids])
+            ids, ends = self._tokenize(*joined_spans(data, begins[:-1][new], begins[1:][new]))
+            self.first = np.append(self.first, ends[1:] + len(self.pool))
+            self.pool = np.append(self.pool, ids)
+        return places
 
     def _tokenize(self, data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of consecutive pieces, and where each piece's ids begin and end."""
@@ -120,10 +118,9 @@ class PieceEncoder:
                 yield np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
                 continue
             starts, ends = piece_spans(data, offsets)
-            hashes, example, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            self._learn(data, starts[example], ends[example], hashes)
-            known = np.searchsorted(self.hashes, hashes)
-            first, lengths = self.first[known][which], self.count[known][which]
+            distinct, begins, which = distinct_spans(data, starts, ends)
+            places = self._learn(distinct, begins)[which]
+            first, lengths = self.first[places], self.first[places + 1] - self.first[places]
             total = np.append(0, np.cumsum(lengths))
             ids = self.pool[np.repeat(first - total[:-1], lengths) + np.arange(total[-1])]
             yield ids, np.diff(total[np.searchsorted(starts, offsets)])
@@ -184,8 +181,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
 
     Returns the plan of one row per file (file, n_docs, n_tokens); the files are
     written when it runs.  A null text counts as empty and gives only the end
-    id.  Documents without a doc_id come first.  Other columns are ignored.
+    id.  Documents without a doc_id come first.  Without documents there are no
+    files.  Other columns are ignored.
     """
+    make_folder(folder)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInArrow(_write(folder, tokenizer_path, end_id, file_tokens),
                               "file string, n_docs long, n_tokens long")

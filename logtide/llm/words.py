@@ -20,23 +20,28 @@ SECTION = 1 << 17
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-_MASK = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C15 | 1
-_rng = np.random.Generator(np.random.PCG64(20240304))
-_BYTE_VALUES = _rng.integers(1, 1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Spans are hashed modulo this prime, in two bases.
+_PRIME = (1 << 31) - 1
+_BASES = 0x2545F491, 0x5851F42D
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_LOWER_VALUES = _BYTE_VALUES[_LOWER]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    out = np.ones(1, dtype=np.uint64)
+    while len(out) < n:
+        out = np.append(out, out * np.uint64(pow(base, len(out), _PRIME)) % np.uint64(_PRIME))
+    return out[:n]
 
 
-_UP = _powers(_BASE, SECTION + 1)
-_DOWN = _powers(pow(_BASE, -1, 1 << 64), SECTION + 1)
+_VALUES = np.random.Generator(np.random.PCG64(20240304)).integers(1, _PRIME, size=(2, 256), dtype=np.uint64)
+_UP = [_powers(base, SECTION + 1) for base in _BASES]
+_DOWN = [_powers(pow(base, -1, _PRIME), SECTION + 1) for base in _BASES]
+
+
+def _fold(x: np.ndarray) -> np.ndarray:
+    """Smaller numbers with the same rest modulo the prime."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -90,33 +95,34 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each span's bytes; ``lower`` treats A-Z as a-z.
 
-    The hash is a polynomial in a fixed odd base over random byte values.
+    The hash joins two polynomials modulo a prime.  Modulo a power of two, texts with
+    equal hashes would be easy to write.
     """
-    out = np.empty(len(starts), dtype=np.uint64)
-    values = _LOWER_VALUES if lower else _BYTE_VALUES
-    i = 0
-    while i < len(starts):
-        j = int(np.searchsorted(ends, starts[i] + SECTION, side="right"))
-        if j <= i:
-            out[i] = _long_hash(data[starts[i]:ends[i]], values)
-            i += 1
-            continue
-        at = int(starts[i])
-        part = values[data[at:ends[j - 1]]] * _UP[:ends[j - 1] - at]
-        total = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(part, out=total[1:])
-        out[i:j] = (total[ends[i:j] - at] - total[starts[i:j] - at]) * _DOWN[starts[i:j] - at]
-        i = j
-    return mix(out ^ (ends - starts).astype(np.uint64) * np.uint64(_BASE))
-
-
-def _long_hash(data: np.ndarray, values: np.ndarray) -> np.uint64:
+    out = np.zeros(len(starts), dtype=np.uint64)
+    for k, values in enumerate(_VALUES[:, _LOWER] if lower else _VALUES):
+        part, i = np.empty(len(starts), dtype=np.uint64), 0
+        while i < len(starts):
+            j = int(np.searchsorted(ends, starts[i] + SECTION, side="right"))
+            if j <= i:
+                part[i] = _long_hash(data[starts[i]:ends[i]], values, k)
+                i += 1
+                continue
+            at = int(starts[i])
+            total = np.zeros(ends[j - 1] - at + 1, dtype=np.uint64)
+            np.cumsum(_fold(values[data[at:ends[j - 1]]] * _UP[k][:ends[j - 1] - at]), out=total[1:])
+            part[i:j] = _fold(total[ends[i:j] - at] - total[starts[i:j] - at]) * _DOWN[k][starts[i:j] - at] % np.uint64(_PRIME)
+            i = j
+        out = out << np.uint64(31) | part
+    return mix(out + mix((ends - starts).astype(np.uint64)))
+
+
+def _long_hash(data: np.ndarray, values: np.ndarray, k: int) -> np.uint64:
     total, scale = 0, 1
     for at in range(0, len(data), SECTION):
         part = data[at:at + SECTION]
-        total = (total + scale * int((values[part] * _UP[:len(part)]).sum(dtype=np.uint64))) & _MASK
-        scale = scale * int(_UP[SECTION]) & _MASK
-    return np.uint64(total)
+        total += scale * int(_fold(values[part] * _UP[k][:len(part)]).sum(dtype=np.uint64))
+        scale = scale * int(_UP[k][SECTION]) % _PRIME
+    return np.uint64(total % _PRIME)
 
 
 def joined_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +135,15 @@ def joined_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
 def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct spans, one after the other: (bytes, where each begins and the end, each span's place)."""
     _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    return *joined_spans(data, starts[first], ends[first]), which
+    distinct = joined_spans(data, starts[first], ends[first])
+    same = np.array_equal(np.diff(distinct[1])[which], ends - starts) and np.array_equal(
+        joined_spans(data, starts, ends)[0], joined_spans(distinct[0], distinct[1][which], distinct[1][which + 1])[0])
+    if not same:  # unlike spans with equal hashes
+        places: dict[bytes, int] = {}
+        which = np.array([places.setdefault(data[a:b].tobytes(), len(places)) for a, b in zip(starts, ends)])
+        first = np.unique(which, return_index=True)[1]
+        distinct = joined_spans(data, starts[first], ends[first])
+    return *distinct, which
 
 
 def rows_of(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -45,7 +45,7 @@ def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"xx": ["ba", "ko", "mi", "ta"], "yy": ["bra", "ski", "tor", "mi"], "zz": ["ta", "tta", "mmi", "ka"]}
     say = lambda lang: " ".join("".join(rng.choice(syllables[lang]) for _ in range(3)) for _ in range(20))
-    rows = [(i, say(lang), lang) for i, lang in enumerate(list(syllables) * 60)] + [(900, None, "xx"), (901, "12 ###", "xx"), (902, "", None)]
+    rows = [(i, say(lang), lang) for i, lang in enumerate(list(syllables) * 60)] + [(900, None, "xx"), (901, "12 ½ ② ###", "xx"), (902, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in language.predict_language(docs, docs.where(~language.held_out())).collect()}
     held = [(i, lang) for i, _, lang in rows if i < 900 and zlib.crc32(str(i).encode()) % 3 == 1]
@@ -129,6 +129,27 @@ def test_token_files_hold_all_documents_in_order(spark):
     assert found == expected and files.count() > 3
 
 
+def test_no_documents_and_no_archives_give_no_files(spark):
+    folder = new_run_dir(spark, "test-none")
+    files = stored(tokenfiles.write_tokens(no_documents(spark), folder, vocabulary("byte_bpe_50k.json")), "test-manifest")
+    assert tokenfiles.read_token_index(spark, folder, files).collect() == []
+    none = spark.createDataFrame([], "archive string, content binary")
+    assert archives.convert_archives(none, f"{folder}-warc").collect() == []
+    assert archives.with_originals(archives.read_warcs(spark, f"{folder}-warc")).collect() == []
+
+
+def test_archives_that_would_become_one_file_are_an_error(spark):
+    same = [(f"{folder}/pages.arc", arc(1, [("http://a.test/", b"x")])) for folder in ("2001", "2002")]
+    with pytest.raises(ValueError, match="pages.warc.gz"):
+        archives.convert_archives(spark.createDataFrame(same, "archive string, content binary"), new_run_dir(spark, "test-same"))
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    rows = [(1, "12 " * 400 + "known words", "xx"), (2, "y" * 900, "yy"), (3, "z" * 50_000, "yy"), (None, "a", "xx"), (4, "½", "zz")]
+    sample = dict(language.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert sample == {"xx": "known words", "yy": "y" * 900}
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     """A made-up archive."""
     more = " 200 - - 0 made" if version == 2 else ""
@@ -182,6 +203,12 @@ def test_block_scores_stay_exact_beyond_floating_point():
     assert search.block_scores(a, b).tolist() == [[(1 << 60) + 1, (1 << 60) + (1 << 30) - 1]]
 
 
+def test_a_repeated_row_stays_once(spark):
+    docs = documents(spark).where("doc_id between 100 and 600")
+    once = stages.keep_one_of_each_group(spark, docs, "").orderBy("doc_id").collect()
+    assert stages.keep_one_of_each_group(spark, docs.union(docs), "").orderBy("doc_id").collect() == once
+
+
 def test_stages_keep_columns_and_handle_empty_tables(spark):
     order = [stages.keep_good_text, stages.keep_one_of_each_group, stages.mask_personal_data, stages.mix_sources]
     for docs in (documents(spark), no_documents(spark)):

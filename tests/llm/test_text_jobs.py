@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logtide.llm import mixing, neardup, pii, quality, sharding
+from logtide.llm import mixing, neardup, pieces, pii, quality, sharding, tokenfiles, words
 from tests.llm.rows import documents, no_documents, texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -211,3 +212,51 @@ def test_a_group_above_the_fair_share_is_cut(spark):
     lambda d: mixing.with_copies(d, mixing.source_plan(mixing.document_sizes(d)))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(no_documents(spark)).collect() == []
+
+
+def colliding_texts() -> tuple[str, str]:
+    """The Thue-Morse sequence over a and b, and its complement: polynomials modulo 2^64 can't tell them apart."""
+    text = "a"
+    while len(text) < 1024:
+        text += text.translate({97: "b", 98: "a"})
+    return text, text.translate({97: "b", 98: "a"})
+
+
+def test_texts_made_to_collide_are_told_apart(spark):
+    from tokenizers import Tokenizer
+
+    a, b = colliding_texts()
+    rows = [(1, a), (2, b), (3, f"{a}\n{b}"), (4, f"{a}\n{a}"), (5, f"x {b} {a}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert all(r["kept"] for r in neardup.near_duplicates(docs, 2).collect())
+    assert quality.measure(pa.array([text for _, text in rows]))["n_dup_lines"].tolist() == [0, 0, 0, 1, 0]
+    folder = os.environ["TOKENIZER_DIR"]
+    assert all(r["restored"] for r in pieces.sample_and_restore(docs, f"{folder}/piece_bpe_32k.model").collect())
+    ids = np.split(*(lambda ids, counts: (ids, np.cumsum(counts)[:-1]))(*next(
+        tokenfiles.PieceEncoder(f"{folder}/byte_bpe_50k.json").encode(pa.array([text for _, text in rows])))))
+    whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode_batch([text for _, text in rows], add_special_tokens=False)
+    assert [x.tolist() for x in ids] == [x.ids for x in whole]
+
+
+def test_spans_with_equal_hashes_are_compared_by_their_bytes(monkeypatch):
+    monkeypatch.setattr(words, "span_hashes", lambda data, starts, ends: np.zeros(len(starts), dtype=np.uint64))
+    text = b"ab c ab def c"
+    starts, ends = words.word_spans(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    data, begins, which = words.distinct_spans(np.frombuffer(text, np.uint8), starts, ends)
+    found = [data[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])]
+    assert [found[k] for k in which] == text.split() and len(found) == 3
+
+
+def test_long_documents_are_included_by_their_words(spark):
+    # At one chance per word, the long document would be above certainty.
+    rows = [(i, "a", size) for i, size in enumerate([1, 2, 4, 8] * 1500 + [3000])] + [(90_000 + i, "b", 10) for i in range(1000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long").repartition(4)
+    taken = mixing.with_copies(sizes, mixing.source_plan(sizes, weights=(1, 1))).where("doc.source = 'a'").select(
+        "doc.size", "copies", "target").collect()
+    target = taken[0]["target"]
+    per_word = (target - 3000) / (1500 * sum(size * size for size in (1, 2, 4, 8)))
+    assert next(r["copies"] for r in taken if r["size"] == 3000) == 1
+    for size in (1, 2, 4, 8):
+        share = np.mean([r["copies"] for r in taken if r["size"] == size])
+        assert share == pytest.approx(min(1, per_word * size), abs=0.04)
+    assert abs(sum(r["size"] * r["copies"] for r in taken) - target) <= 8
