@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtide import config
 from logtide.functions.text import field, split_fields
 from logtide.functions.urls import with_url_parts
-from logtide.operators import (arrivals, audits, coview, geo, logclean, logformat, models, reports, sessions,
+from logtide.operators import (arrivals, audience, audits, coview, geo, logclean, logformat, models, reports, sessions, shifts,
                                sketches, tables, traffic)
 from logtide.plans import raw_logs
 from logtide.session import checkpointed, new_run_dir
@@ -385,3 +385,42 @@ def client_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def isp_bandwidth_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed bandwidth per network provider over the two weeks of the log."""
     return traffic.billed_bandwidth(_access(spark, data_dir), read_table(spark, data_dir, "ip_regions"))
+
+
+# ---------------------------------------------------------------- audience
+
+def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic by day, city and content kind with every subtotal."""
+    return traffic.traffic_subtotals(_access(spark, data_dir))
+
+
+def rolling_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients active on each day and within the last seven days."""
+    return audience.rolling_active_clients(_access(spark, data_dir), 7)
+
+
+def article_before_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which article clients read last before each video."""
+    return audience.article_before_video(_access(spark, data_dir))
+
+
+def video_reach_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that each video shares with the most-viewed one in a week, from stored daily summaries."""
+    path = f"{new_run_dir(spark, 'reach')}/daily"
+    audience.store_daily_reach(_access(spark, data_dir), path)
+    return audience.video_reach_overlap(spark, path, "20240308", "20240314")
+
+
+def course_learning_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which many clients of the course site start its videos."""
+    return audience.learning_paths(read_table(spark, data_dir, "course_access"))
+
+
+def video_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each video's share of all video hits changed most clearly."""
+    return shifts.video_level_shifts(_access(spark, data_dir))
+
+
+def coview_core_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each video lies in the dense cores of the co-viewing graph."""
+    return coview.coview_cores(coview.co_viewed_pairs(_access(spark, data_dir), config.DEFAULT_KIND, 3))

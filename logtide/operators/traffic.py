@@ -73,3 +73,26 @@ def billed_bandwidth(access: DataFrame, ranges: DataFrame, first_day: str = "202
     return rates.withColumn("place", place).groupBy("isp").agg(
         F.sum("bytes").alias("bytes"), F.coalesce(F.max(F.when(F.col("place") == aside + 1, F.col("mbps"))), F.lit(0.0)).alias("p95_mbps"),
         F.max("mbps").alias("peak_mbps"))
+
+
+def traffic_subtotals(access: DataFrame) -> DataFrame:
+    """Hits, bytes and distinct clients per day, city and kind, with every subtotal and the grand total.
+
+    A row that covers all values of a column has NULL there and true in all_days,
+    all_cities or all_kinds, which tells it from the group of rows without a city.
+    Hits are first reduced to one row per client within each group, before they are
+    counted once for each subtotal.
+    """
+    rows = access.where(F.col("day").isNotNull() & (F.col("day") != config.EPOCH_DAY))
+    clients = rows.groupBy("day", "city", "cms_type", "ip").agg(F.count("*").alias("hits"), F.sum("traffic").alias("bytes"))
+    return clients.cube("day", "city", "cms_type").agg(
+        *((F.grouping(column) == 1).alias(name) for column, name in (("day", "all_days"), ("city", "all_cities"), ("cms_type", "all_kinds"))),
+        F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"), F.count_distinct(F.when(F.col("ip") != "", F.col("ip"))).alias("clients"))
+
+
+# Check SQL (DuckDB): the same subtotals from the single rows.
+TRAFFIC_SUBTOTALS_SQL = """
+SELECT "day", city, cms_type, grouping("day") = 1 AS all_days, grouping(city) = 1 AS all_cities, grouping(cms_type) = 1 AS all_kinds,
+       count(*) AS hits, CAST(sum(traffic) AS BIGINT) AS bytes, count(DISTINCT ip) FILTER (WHERE ip <> '') AS clients
+FROM access_fact WHERE "day" IS NOT NULL AND "day" <> '19700101' GROUP BY CUBE ("day", city, cms_type)
+"""
