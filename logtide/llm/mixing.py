@@ -24,8 +24,6 @@ from logtide.llm.words import word_counts
 
 #: Sources up to which the plan is broadcast to the documents; beyond that they are joined by source.
 BROADCAST_SOURCES = 200_000
-#: The number of words of a row's text, as ``document_sizes`` counts them.
-WORDS = r"coalesce(regexp_count(doc.text, '[^\\x20\\x09-\\x0D]+'), 0)"
 #: Most copies of a document that a mix may hold.
 MOST_COPIES = 3
 SEED = 20240304
@@ -40,6 +38,11 @@ def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(word_counts(batch.column("text")))], ["doc_id", "source", "size"])
 
 
+def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("words", pa.array(word_counts(batch.column("doc").field("text"))))
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """(doc_id, source, size) with the number of words of each whole text; 0 for null."""
     return docs.select("doc_id", "source", "text").mapInArrow(_sized, "doc_id long, source string, size long")
@@ -179,18 +182,23 @@ def source_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed:
     return targets.select("source", "source_size", "target", "copies", "per_word", "cuts", "filler_id")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED, size: str = "doc.size") -> DataFrame:
+def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
     """How often the mix takes each row of ``docs``: doc, source_size, target, copies.
 
-    ``doc`` holds the row with all its columns; doc_id and source are needed, and
-    ``size`` is an expression for its number of words.
+    ``doc`` holds the row with all its columns.  Needed are doc_id, source and either
+    text or, as in ``document_sizes``, size.
     Rows that are taken no time stay, with 0 copies.  Rows with equal ids share
     a draw.
     """
     few = plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    if "text" in docs.columns:
+        kind = rows.schema["doc"].dataType.simpleString()
+        rows = rows.mapInArrow(_with_words, f"doc {kind}, words long")
+    else:
+        rows = rows.withColumn("words", F.col("doc.size"))
     joined = rows.join(F.broadcast(plan) if few else plan, F.col("doc.source").eqNullSafe(plan["source"]), "left")
-    more = _taken(_rank(_draw(F.col("doc.doc_id"), seed), _chance(F.expr(size), F.col("per_word"))), F.expr(size)) | (
+    more = _taken(_rank(_draw(F.col("doc.doc_id"), seed), _chance(F.col("words"), F.col("per_word"))), F.col("words")) | (
         F.col("doc.doc_id") == F.col("filler_id"))
     return joined.select("doc", "source_size", "target",
                          (F.col("copies") + F.coalesce(more, F.lit(False)).cast("int")).cast("int").alias("copies"))

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.words import distinct_spans, mix, text_slices
+from logtide.llm.words import SLICE_BYTES, distinct_spans, mix, text_slices
 
 SPACE = "▁"
 #: Log probability of a byte of a character that the vocabulary lacks.
@@ -213,7 +213,7 @@ def _encoded(path: str, sharpness: float, seed: int):
         model = _model(path, sharpness)
         for batch in batches:
             keys = mix(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
-            for lo, hi, data, offsets in text_slices(_spaced(batch.column("text"))):
+            for lo, hi, data, offsets in text_slices(_spaced(batch.column("text")), SLICE_BYTES // 2):
                 ids, counts = model.sample(data, offsets, keys[lo:hi])
                 ends = np.append(0, np.cumsum(counts))
                 yield pa.RecordBatch.from_arrays(
@@ -252,7 +252,7 @@ def _checked(path: str, sharpness: float, seed: int):
         model = _model(path, sharpness)
         for batch in batches:
             keys = mix(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
-            for lo, hi, data, offsets in text_slices(_spaced(batch.column("text"))):
+            for lo, hi, data, offsets in text_slices(_spaced(batch.column("text")), SLICE_BYTES // 2):
                 ids, counts = model.sample(data, offsets, keys[lo:hi])
                 ends = np.append(0, np.cumsum(counts))
                 back, sizes = np.frombuffer(model.decode(ids), np.uint8), np.append(0, np.cumsum(model.widths[ids]))[ends]

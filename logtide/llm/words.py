@@ -9,39 +9,24 @@ text, whichever is larger.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
-SECTION = 1 << 17
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-#: Spans are hashed modulo this prime, in two bases.
-_PRIME = (1 << 31) - 1
-_BASES = 0x2545F491, 0x5851F42D
-_LOWER = np.arange(256)
+_LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.ones(1, dtype=np.uint64)
-    while len(out) < n:
-        out = np.append(out, out * np.uint64(pow(base, len(out), _PRIME)) % np.uint64(_PRIME))
-    return out[:n]
-
-
-_VALUES = np.random.Generator(np.random.PCG64(20240304)).integers(1, _PRIME, size=(2, 256), dtype=np.uint64)
-_UP = [_powers(base, SECTION + 1) for base in _BASES]
-_DOWN = [_powers(pow(base, -1, _PRIME), SECTION + 1) for base in _BASES]
-
-
-def _fold(x: np.ndarray) -> np.ndarray:
-    """Smaller numbers with the same rest modulo the prime."""
-    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+#: Odd factors of the two lanes of a span's hash, and masks that keep the first 0 to 8 bytes of a number.
+_LANES = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+#: Longer spans are hashed one by one.
+LONG = 512
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -92,37 +77,47 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """At each place of ``data``, the eight bytes from there on as one number."""
+    padded = np.append(data, np.zeros(8, dtype=np.uint8))
+    return np.ndarray(len(data), dtype="<u8", buffer=padded.data, strides=(1,))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each span's bytes; ``lower`` treats A-Z as a-z.
 
-    The hash joins two polynomials modulo a prime.  Modulo a power of two, texts with
-    equal hashes would be easy to write.
+    Eight bytes at a time are scrambled into two lanes.  A polynomial would be as
+    fast, but texts with equal polynomials are easy to write.
     """
-    out = np.zeros(len(starts), dtype=np.uint64)
-    for k, values in enumerate(_VALUES[:, _LOWER] if lower else _VALUES):
-        part, i = np.empty(len(starts), dtype=np.uint64), 0
-        while i < len(starts):
-            j = int(np.searchsorted(ends, starts[i] + SECTION, side="right"))
-            if j <= i:
-                part[i] = _long_hash(data[starts[i]:ends[i]], values, k)
-                i += 1
-                continue
-            at = int(starts[i])
-            total = np.zeros(ends[j - 1] - at + 1, dtype=np.uint64)
-            np.cumsum(_fold(values[data[at:ends[j - 1]]] * _UP[k][:ends[j - 1] - at]), out=total[1:])
-            part[i:j] = _fold(total[ends[i:j] - at] - total[starts[i:j] - at]) * _DOWN[k][starts[i:j] - at] % np.uint64(_PRIME)
-            i = j
-        out = out << np.uint64(31) | part
-    return mix(out + mix((ends - starts).astype(np.uint64)))
-
-
-def _long_hash(data: np.ndarray, values: np.ndarray, k: int) -> np.uint64:
-    total, scale = 0, 1
-    for at in range(0, len(data), SECTION):
-        part = data[at:at + SECTION]
-        total += scale * int(_fold(values[part] * _UP[k][:len(part)]).sum(dtype=np.uint64))
-        scale = scale * int(_UP[k][SECTION]) % _PRIME
-    return np.uint64(total % _PRIME)
+    data = _LOWER[data] if lower else data
+    widths, eights = ends - starts, _eights(data)
+    a, b = mix(widths.astype(np.uint64) + _LANES[0]), mix(widths.astype(np.uint64) + _LANES[1])
+    at = np.flatnonzero((widths > 0) & (widths <= LONG))
+    for k in range(0, LONG, 8):
+        if k:
+            at = at[widths[at] > k]
+        if not len(at):
+            break
+        part = eights[starts[at] + k] & _FIRST[np.minimum(widths[at] - k, 8)]
+        a[at], b[at] = mix(a[at] * _LANES[0] ^ part), mix(b[at] * _LANES[1] + part)
+    out = mix(a + mix(b))
+    for i in np.flatnonzero(widths > LONG).tolist():
+        out[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return out
+
+
+def same_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, others: np.ndarray) -> bool:
+    """Whether each span has the same bytes as that of equal width at ``others``."""
+    widths, eights = ends - starts, _eights(data)
+    at = np.flatnonzero((starts != others) & (widths <= LONG))
+    for k in range(0, LONG, 8):
+        at = at[widths[at] > k]
+        if not len(at):
+            break
+        if ((eights[starts[at] + k] ^ eights[others[at] + k]) & _FIRST[np.minimum(widths[at] - k, 8)]).any():
+            return False
+    return all(np.array_equal(data[starts[i]:ends[i]], data[others[i]:others[i] + widths[i]])
+               for i in np.flatnonzero((starts != others) & (widths > LONG)).tolist())
 
 
 def joined_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,15 +130,13 @@ def joined_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
 def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct spans, one after the other: (bytes, where each begins and the end, each span's place)."""
     _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    distinct = joined_spans(data, starts[first], ends[first])
-    same = np.array_equal(np.diff(distinct[1])[which], ends - starts) and np.array_equal(
-        joined_spans(data, starts, ends)[0], joined_spans(distinct[0], distinct[1][which], distinct[1][which + 1])[0])
+    example = first[which]
+    same = np.array_equal((ends - starts)[example], ends - starts) and same_spans(data, starts, ends, starts[example])
     if not same:  # unlike spans with equal hashes
         places: dict[bytes, int] = {}
         which = np.array([places.setdefault(data[a:b].tobytes(), len(places)) for a, b in zip(starts, ends)])
         first = np.unique(which, return_index=True)[1]
-        distinct = joined_spans(data, starts[first], ends[first])
-    return *distinct, which
+    return *joined_spans(data, starts[first], ends[first]), which
 
 
 def rows_of(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
