@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 import re
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,9 +25,7 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 60, 40_000
 USUAL_CHARS = 1000
 UNDETERMINED = "und"
 
-# Besides decimal digits, word characters include other numbers, such as fractions and circled digits.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_OTHER = re.compile(rf"[\W_{_NUMBERS}]+")
+_OTHER = re.compile(r"[\W\d_]+")
 _WORKER: dict = {}
 
 
@@ -65,7 +62,10 @@ def suffix_automaton(text: str) -> dict:
 
 def letters(text: str) -> str:
     """The text in lower case, with every run of other characters than letters as one space."""
-    return _OTHER.sub(" ", text.lower()).strip()
+    text = text.lower()
+    # Word characters include numbers that aren't decimal digits, such as fractions and circled digits.
+    numbers = {ord(c) for c in set(text) if c.isnumeric() and not c.isalpha() and not c.isdecimal()}
+    return _OTHER.sub(" ", text.translate(dict.fromkeys(numbers, " ")) if numbers else text).strip()
 
 
 def phrase_count(text: str, root: dict) -> int:
