@@ -15,6 +15,10 @@ from logtide.llm import mixing, neardup, pieces, pii, quality
 from logtide.llm.store import stored
 
 
+#: Most document ids that are broadcast.
+BROADCAST_IDS = 2_000_000
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
     return quality.filter_documents(docs, "v2")
@@ -27,6 +31,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     groups = stored(neardup.near_duplicates(docs), "near-duplicate-groups")
     extra = groups.where("not kept").select("doc_id").distinct()
+    if extra.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:  # then no text is shuffled
+        extra = F.broadcast(extra)
     kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
     again = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if again.isEmpty():
