@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.llm.hotkeys import join_hot_keys
 from logtide.llm.store import stored
 
 
@@ -14,20 +15,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until the links no longer change: every vertex hands
     its larger neighbours to its smallest neighbour, then its smaller ones.  The
     number of steps grows with the logarithm of the longest chain.  Links with
-    a null end and links of an id with itself are ignored.
+    a null end and links of an id with itself are ignored.  The links of a vertex
+    with very many neighbours stay spread over all tasks.
     """
     links = stored(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
+    before, n = None, links.count()
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        handed = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = handed.groupBy("a").agg(F.min("b").alias("m"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
+        handed = join_hot_keys(both.where("b > a"), least, ["a"], "n", n).select(
+            F.col("b").alias("a"), F.col("m").alias("b"))
+        least = handed.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
         links = stored(
-            handed.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
-            .where("a != b").distinct(), "links")
+            join_hot_keys(handed, least, ["a"], "n", n).select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .union(least.select("a", "m")).where("a != b").distinct(), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        n = state[0]
         if state == before:
             break
         before = state

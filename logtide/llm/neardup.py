@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.components import connected_components
+from logtide.llm.hotkeys import HOT_KEYS, join_hot_keys
 from logtide.llm.store import stored
 from logtide.llm.words import mix, rows_of, span_hashes, text_slices, word_spans
 
@@ -229,9 +230,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketch(shingle_words), SKETCH), "sketches")
     usable = sketches.where("doc_id is not null and digest is not null")
-    least = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("id")), "distinct-sets")
+    least = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")), "distinct-sets")
     distinct = usable.select("digest", F.col("doc_id").alias("id"), "signature", "bands").join(
-        least, ["digest", "id"]).dropDuplicates(["id"])
+        least.drop("n"), ["digest", "id"]).dropDuplicates(["id"])
 
     keys = distinct.select("id", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -243,8 +244,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     side = lambda x: full.select(
         F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"), F.col("text").alias(f"text_{x}"))
-    pairs = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-    links = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
+    pairs = stored(members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct(), "pairs")
+    # A center with more than a thousandth of all pairs is copied, once for each such part of its pairs.
+    part = max(pairs.count() // HOT_KEYS, 1)
+    crowded = F.broadcast(pairs.groupBy("b").agg(F.count("*").alias("n")).where(F.col("n") > part).select(
+        "b", F.ceil(F.col("n") / part).alias("parts")))
+    dealt = pairs.join(crowded, "b", "left").select(
+        "a", "b", F.coalesce(F.pmod(F.xxhash64("a"), F.col("parts")), F.lit(0)).alias("part"))
+    centers = side("b").join(crowded, "b", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+    links = stored(dealt.join(side("a"), "a").join(centers, ["b", "part"]).mapInArrow(
         _confirm_pairs(shingle_words, percent), "a long, b long"), "star-links")
     found = stored(connected_components(links), "star-components")
 
@@ -253,8 +262,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     joined = connected_components(
         more.union(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
-    groups = least.join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
-    return sketches.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(
+    groups = least.join(joined, "id", "left").select("digest", "n", F.coalesce("component", "id").alias("component_id"))
+    n = least.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return join_hot_keys(sketches.select("doc_id", "n_shingles", "digest"), groups, ["digest"], "n", n).select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

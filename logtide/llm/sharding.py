@@ -5,10 +5,12 @@ keeps partial partitions: lists of shard totals.  Again and again the two with
 the largest spread are combined, the fullest shard of one with the emptiest of
 the other, until one partition is left.
 
-The few largest groups are differenced first.  All others are dealt to cells by
-their key, and each cell is differenced by one task.  A cell starts from its
-part of the largest groups' shard totals, as one more partial partition, so the
-cells together even out what the largest groups left uneven.  A group too large for any even
+Groups are dealt to cells by their key, and each cell is differenced by one
+task.  Where there are many cells, the largest groups come first, in one cell or
+a few, and smaller ones follow in more cells.  Each cell starts from its part of
+the shard totals that larger groups have led to, as one more partial partition,
+so the cells even out what was left uneven.  No task takes more groups than a set
+number on average, and no list of groups reaches the driver.  A group too large for any even
 partition, one above a shard's fair share, is first cut into pieces of at most
 that share.
 """
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from logtide.llm.hotkeys import join_hot_keys
 from logtide.llm.store import stored
 
 #: Groups that one task differences at a time, on average.
@@ -72,19 +75,56 @@ def difference(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(heap[0][2], dtype=np.int64), final
 
 
-def _cell(begun: np.ndarray, everything: int):
-    """Shards for the groups of one cell, given the totals that the largest groups began."""
-    def run(groups: pa.Table) -> pa.Table:
-        groups = groups.sort_by([("group", "ascending"), ("piece", "ascending")])
-        size = groups.column("bytes").to_numpy()
-        totals = np.zeros((len(groups) + 1, len(begun)), dtype=np.int64)
-        totals[0] = begun * (size.sum() / everything)
-        totals[1:, 0] = size
-        _, final = difference(totals)
-        shard_at = np.argsort(final[0])
-        return pa.table({"group": groups.column("group").cast(pa.binary()), "piece": groups.column("piece"),
-                         "shard": pa.array(shard_at[final[1:, 0]], pa.int32())})
-    return run
+def _cell(rows: pa.Table) -> pa.Table:
+    """Shards for the groups of one cell.
+
+    One row, without a group, holds the shard totals that larger groups began;
+    it comes back with the totals that this cell leads to.
+    """
+    rows = rows.sort_by([("group", "ascending"), ("piece", "ascending")])  # the row without a group comes last
+    start = rows.column("totals")[-1].as_py()
+    totals = np.zeros((len(rows), len(start)), dtype=np.int64)
+    totals[:-1, 0] = rows.column("bytes")[:-1].to_numpy()
+    totals[-1] = start
+    reached, final = difference(totals)
+    shards = np.argsort(final[-1])[final[:-1, 0]].tolist()
+    return pa.table({
+        "cell": rows.column("cell"), "group": rows.column("group").cast(pa.binary()), "piece": rows.column("piece"),
+        "shard": pa.array([*shards, None], pa.int32()),
+        "totals": pa.array([None] * len(shards) + [reached[final[-1]].tolist()], pa.list_(pa.int64()))})
+
+
+def _levels(cells: int, shards: int) -> list[int]:
+    """Numbers of cells, each a multiple of the one before, from 1 to at least ``cells``."""
+    widths = [1]
+    while widths[-1] < cells:
+        widths.append(widths[-1] * min(max(CELL_GROUPS // shards, 2), math.ceil(cells / widths[-1])))
+    return widths
+
+
+def place_groups(units: DataFrame, n: int, everything: int, shards: int) -> DataFrame:
+    """(group, piece, shard) for the ``n`` rows of ``units(group, piece, bytes)``, ``everything`` bytes in all."""
+    widths = _levels(math.ceil(n / CELL_GROUPS), shards)
+    # A level takes the groups above a shard's part of a cell of the next level: few for each of its cells.
+    limits = [everything // (width * shards) for width in widths[1:]] + [-1]
+    left, placed, above = units, None, None
+    for at, (width, limit) in enumerate(zip(widths, limits)):
+        dealt = left.withColumn("cell", F.pmod(F.xxhash64("group"), F.lit(width)))
+        cells = dealt.groupBy("cell").agg(F.sum("bytes").alias("bytes"))
+        if above is None:
+            begun = cells.select("cell", F.array_repeat(F.lit(0).cast("long"), shards).alias("totals"))
+        else:
+            siblings = Window.partitionBy("parent")
+            begun = cells.withColumn("parent", F.pmod("cell", F.lit(widths[at - 1]))).withColumn(
+                "share", F.col("bytes") / F.sum("bytes").over(siblings)).join(above, "parent").select(
+                "cell", F.transform("totals", lambda t: (t * F.col("share")).cast("long")).alias("totals"))
+        done = stored(dealt.where(F.col("bytes") > limit).unionByName(begun, allowMissingColumns=True).groupBy(
+            "cell").applyInArrow(_cell, "cell long, group binary, piece int, shard int, totals array<long>"), "placed-groups")
+        above = done.where("group is null").select(F.col("cell").alias("parent"), "totals")
+        found = done.where("group is not null").select("group", "piece", "shard")
+        placed = found if placed is None else placed.union(found)
+        left = left.where(F.col("bytes") <= limit)
+    return placed
 
 
 def text_group() -> Column:
@@ -106,26 +146,18 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), text_group().alias("group")), "sharded-rows")
     groups = stored(rows.groupBy("group").agg(F.sum("size").alias("bytes")), "text-groups")
-    n, everything = groups.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    everything = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     share = max(everything // shards, 1)
     # Fewer groups than there are shards can exceed the fair share.
     large = groups.where(F.col("bytes") > share).select("group", F.ceil(F.col("bytes") / share).cast("int").alias("pieces"))
     piece = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.lit(0)).cast("int")
     rows = rows.join(F.broadcast(large), "group", "left").withColumn("piece", piece).drop("pieces")
 
-    cells = max(1, math.ceil(n / CELL_GROUPS))
-    units = stored(rows.groupBy("group", "piece").agg(F.sum("size").alias("bytes")), "shard-units")
-    # Units above a cell's part of a shard: fewer than cells times shards.
-    limit = everything // (cells * shards) if cells > 1 else everything
-    largest = units.where(F.col("bytes") > limit).orderBy("group", "piece").collect()
-    totals = np.zeros((len(largest), shards), dtype=np.int64)
-    totals[:, 0] = [r["bytes"] for r in largest]
-    begun, final = difference(totals)
-    placed = docs.sparkSession.createDataFrame(
-        [(r["group"], r["piece"], int(shard)) for r, shard in zip(largest, final[:, 0])], "group binary, piece int, shard int")
-    others = units.where(F.col("bytes") <= limit).groupBy(F.pmod(F.xxhash64("group"), F.lit(cells))).applyInArrow(
-        _cell(begun, max(everything - int(totals.sum()), 1)), "group binary, piece int, shard int")
-    return number_slots(rows.join(placed.union(others), ["group", "piece"]).drop("group", "piece"))
+    units = stored(rows.groupBy("group", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "shard-units")
+    n_units, n_rows = units.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    placed = place_groups(units.select("group", "piece", "bytes"), n_units, everything, shards).join(
+        units.select("group", "piece", "n"), ["group", "piece"])
+    return number_slots(join_hot_keys(rows, placed, ["group", "piece"], "n", n_rows).drop("group", "piece"))
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +185,8 @@ def number_slots(rows: DataFrame) -> DataFrame:
     rows = stored(rows.mapInArrow(_numbered, schema), "numbered-rows")
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy("shard", "part").agg(F.count("*").alias("n"))
-    first = counts.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    # A number per task and shard.
-    return rows.join(F.broadcast(first), ["shard", "part"]).withColumn(
+    first = stored(
+        counts.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")), "first-slots")
+    # A number per task and shard; Spark broadcasts them unless they are too many.
+    return rows.join(first, ["shard", "part"]).withColumn(
         "slot", F.col("first") + F.col("place")).drop("part", "place", "first")

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logtide.llm import mixing, neardup, pieces, pii, quality, sharding, tokenfiles, words
+from logtide.llm import hotkeys, mixing, neardup, pieces, pii, quality, sharding, tokenfiles, words
 from tests.llm.rows import documents, no_documents, texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -183,8 +183,9 @@ def test_differencing_beats_dealing_the_largest_to_the_emptiest():
     assert again.tolist() == sums.tolist()
 
 
-def test_shards_are_even_keep_copies_together_and_have_no_gaps(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "CELL_GROUPS", 100)
+@pytest.mark.parametrize("cell_groups", [20, 100, 50_000])
+def test_shards_are_even_keep_copies_together_and_have_no_gaps(spark, monkeypatch, cell_groups):
+    monkeypatch.setattr(sharding, "CELL_GROUPS", cell_groups)
     rows = sharding.assign_shards(documents(spark), 4).collect()
     plain = dict(enumerate(texts()))
     size, slots, of = Counter(), defaultdict(list), defaultdict(set)
@@ -199,6 +200,22 @@ def test_shards_are_even_keep_copies_together_and_have_no_gaps(spark, monkeypatc
     assert max(size.values()) - min(size.values()) <= 0.02 * sum(size.values())
 
 
+def test_levels_of_cells_nest(monkeypatch):
+    monkeypatch.setattr(sharding, "CELL_GROUPS", 1600)
+    assert sharding._levels(1, 16) == [1] and sharding._levels(70, 16) == [1, 70]
+    assert sharding._levels(250, 16) == [1, 100, 300]
+
+
+def test_hot_keys_and_null_keys_find_their_values(spark):
+    rows = spark.range(5000).selectExpr("id", "if(id % 50 = 7, null, if(id % 3 = 0, id, 1)) as k")
+    table = rows.where("k is not null").groupBy("k").count().selectExpr("k", "count as n", "k * 2 as v", "if(k = 1, null, k) as w")
+    found = hotkeys.join_hot_keys(rows, table, ["k"], "n", 5000).collect()
+    assert len(found) == 5000
+    for r in found:
+        k = None if r["id"] % 50 == 7 else r["id"] if r["id"] % 3 == 0 else 1
+        assert (r["k"], r["v"], r["w"]) == (k, None if k is None else 2 * k, None if k == 1 else k)
+
+
 def test_a_group_above_the_fair_share_is_cut(spark):
     rows = [(i, "the same text") for i in range(900)] + [(1000 + i, f"text {i}") for i in range(100)]
     found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4)
