@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from logtide import config
 from logtide.functions.text import field, split_fields
 from logtide.functions.urls import with_url_parts
-from logtide.operators import (arrivals, audience, audits, coview, geo, logclean, logformat, models, reports, sessions, shifts,
-                               sketches, tables, traffic)
+from logtide.operators import (arrivals, audience, audits, caching, coview, geo, logclean, logformat, models, reports, sessions,
+                               shifts, sketches, tables, templates, traffic)
 from logtide.plans import raw_logs
 from logtide.session import checkpointed, new_run_dir
 from logtide.sinks.files import write_by_day, write_parquet, write_text_by_kind
@@ -424,3 +424,13 @@ def video_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coview_core_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each video lies in the dense cores of the co-viewing graph."""
     return coview.coview_cores(coview.co_viewed_pairs(_access(spark, data_dir), config.DEFAULT_KIND, 3))
+
+
+def cache_size_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What video caches of 10 to 10,000 videos would have served."""
+    return caching.cache_hit_rates(_access(spark, data_dir))
+
+
+def raw_url_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapes of the URLs in the raw log, with the hits that the clean stage can't read."""
+    return templates.url_templates(templates.raw_urls(read_table(spark, data_dir, "access_raw")))
