@@ -6,9 +6,7 @@ them with the open ones, stores those that can no longer change and keeps the
 others for the next batch:
 
 * ``closed/batch_id=N``: visits that became final in batch N;
-* ``open/slot=0`` and ``open/slot=1``: the open visits after the latest even and
-  the latest odd batch.  A batch reads one and replaces the other, so a batch
-  repeated after a stop starts from the same visits again;
+* ``open``: the open visits (see :mod:`logtide.streaming.state`);
 * ``late/batch_id=N``: lines that came too late to count.
 
 The state has one row per open visit, whatever the number of lines.  It is kept
@@ -26,10 +24,9 @@ from logtide import config
 from logtide.functions.timefmt import exact_second
 from logtide.operators.logclean import parse_formatted
 from logtide.streaming.jobs import triggered
+from logtide.streaming.state import latest_state, state_before, write_state
 
 VISIT = "ip string, first bigint, last bigint, hits bigint, bytes bigint"
-#: An open-visits table also has one row without values, which tells its batch even when no visit is open.
-OPEN = f"{VISIT}, batch bigint"
 
 
 def _summed(parts: DataFrame, *keys: str) -> DataFrame:
@@ -79,20 +76,15 @@ def visits_to_table(lines: DataFrame, folder: str, checkpoint: str, gap: int = 1
     too_late = F.unix_micros("arrived_at") - F.col("second") * 1_000_000 > latest_hours * 3_600_000_000
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         timed = timed_lines(batch, prefix).persist()
         newest = timed.agg(F.unix_seconds(F.max("arrived_at"))).first()[0]
         timed.where(too_late).write.mode("overwrite").parquet(f"{folder}/late/batch_id={batch_id}")
         parts = short_visits(timed.where(~F.coalesce(too_late, F.lit(False))), gap)
-        if batch_id:
-            before = spark.read.schema(OPEN).parquet(f"{folder}/open/slot={(batch_id - 1) % 2}")
-            parts = parts.unionByName(before.where("hits is not null").drop("batch"))
-        visits = joined_visits(parts, gap).persist()
+        before = state_before(batch.sparkSession, f"{folder}/open", VISIT, batch_id)
+        visits = joined_visits(parts.unionByName(before), gap).persist()
         final = F.lit(False) if newest is None else F.col("last") + gap + latest_hours * 3600 + disorder < newest
         visits.where(final).write.mode("overwrite").parquet(f"{folder}/closed/batch_id={batch_id}")
-        state = visits.where(~final).withColumn("batch", F.lit(batch_id).cast("bigint")).unionByName(
-            spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch")), allowMissingColumns=True)
-        state.write.mode("overwrite").parquet(f"{folder}/open/slot={batch_id % 2}")
+        write_state(visits.where(~final), f"{folder}/open", batch_id)
         visits.unpersist()
         timed.unpersist()
 
@@ -102,11 +94,8 @@ def visits_to_table(lines: DataFrame, folder: str, checkpoint: str, gap: int = 1
 
 def read_visits(spark: SparkSession, folder: str) -> DataFrame:
     """All visits so far, final and open ones: ip, session_start, session_end, hits and bytes."""
-    state = spark.read.schema(f"{OPEN}, slot int").parquet(f"{folder}/open")
-    newest = state.agg(F.max("batch")).first()[0]
-    closed = spark.read.schema(f"{VISIT}, batch_id bigint").parquet(f"{folder}/closed")
-    visits = closed.drop("batch_id").unionByName(
-        state.where((F.col("batch") == newest) & F.col("hits").isNotNull()).drop("batch", "slot"))
+    closed = spark.read.schema(f"{VISIT}, batch_id bigint").parquet(f"{folder}/closed").drop("batch_id")
+    visits = closed.unionByName(latest_state(spark, f"{folder}/open", VISIT))
     return visits.select("ip", F.timestamp_seconds("first").alias("session_start"),
                          F.timestamp_seconds("last").alias("session_end"), "hits", "bytes")
 

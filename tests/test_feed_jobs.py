@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,7 +15,7 @@ import pytest
 from logtide import jobs
 from logtide.operators import caching, templates
 from logtide.sources.access import ACCESS_SCHEMA
-from logtide.streaming import visits
+from logtide.streaming import lost, visits
 
 START = datetime(2024, 3, 4)
 
@@ -64,6 +64,26 @@ def test_visits_of_the_feed_equal_one_pass_over_all_lines(spark, scratch):
     assert spark.read.parquet(f"{folder}/closed").count() > found.count() / 2
 
 
+@pytest.mark.parametrize("wait", [-1, 86_400])
+def test_lost_lines_don_t_depend_on_the_order_of_arrival(spark, scratch, wait):
+    pick = random.Random(9)
+    sent = [f"line {pick.randrange(60)}" for _ in range(150)] + ["line 1 "]
+    received = [line for line in sent if pick.random() < 0.8]
+    pick.shuffle(received)
+    for at in range(0, 151, 60):
+        for name, lines in (("sent", sent), ("received", received)):
+            spark.createDataFrame([(x,) for x in lines[at:at + 60]], "line string").coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        feeds = [spark.readStream.schema("line string").parquet(f"{scratch}/{name}") for name in ("sent", "received")]
+        query = lost.match_feeds(*feeds, f"{scratch}/out", f"{scratch}/checkpoint", wait, available_now=True)
+        query.awaitTermination()
+        assert query.exception() is None
+    n, m = Counter(sent), Counter(received)
+    expected = {(line, n[line], m[line], n[line] - m[line]) for line in n if n[line] > m[line]}
+    assert {tuple(r) for r in lost.lost_lines(spark, f"{scratch}/out", ended=True).collect()} == expected
+    early = {tuple(r) for r in lost.lost_lines(spark, f"{scratch}/out").collect()}
+    assert early == (expected if wait < 0 else set())
+
+
 def plain_rates(requests, sizes):
     out = set()
     for size in sizes:
