@@ -99,6 +99,12 @@ def test_co_viewed_pairs_match_brute_force(spark, chunk_size):
     assert got == _brute_pairs(rows, 3)
 
 
+def test_pairs_are_counted_where_they_are_formed(spark):
+    pairs = coview.co_viewed_pairs(spark.createDataFrame(_baskets_rows(random.Random(5)), ACCESS_SCHEMA), "video", 3)
+    counting = pairs._jdf.queryExecution().executedPlan().toString().split("Generate")
+    assert len(counting) > 2 and "Exchange" not in counting[0]
+
+
 def test_coview_rank_matches_power_iteration(spark):
     rows = _baskets_rows(random.Random(5))
     df = spark.createDataFrame(rows, ACCESS_SCHEMA)
