@@ -56,7 +56,9 @@ def test_learning_paths_equal_a_count_of_all_orders(spark):
     assert audience.learning_paths(access.limit(0)).collect() == []
 
 
-def test_cores_equal_repeated_peeling(spark):
+@pytest.mark.parametrize("copied", [2_000_000, 0])
+def test_cores_equal_repeated_peeling(spark, monkeypatch, copied):
+    monkeypatch.setattr(coview, "MAX_COPIED_VIDEOS", copied)
     rng = random.Random(9)
     pairs = {tuple(sorted(rng.sample(range(40), 2))) for _ in range(150)} | {(a, b) for a in range(50, 58) for b in range(a + 1, 58)}
     pairs |= {(1, n) for n in range(60, 90)} | {(n, n + 1) for n in range(100, 120)}
