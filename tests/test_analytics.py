@@ -105,7 +105,9 @@ def test_pairs_are_counted_where_they_are_formed(spark):
     assert len(counting) > 2 and "Exchange" not in counting[0]
 
 
-def test_coview_rank_matches_power_iteration(spark):
+@pytest.mark.parametrize("copied", [2_000_000, 0])
+def test_coview_rank_matches_power_iteration(spark, monkeypatch, copied):
+    monkeypatch.setattr(coview, "MAX_COPIED_VIDEOS", copied)
     rows = _baskets_rows(random.Random(5))
     df = spark.createDataFrame(rows, ACCESS_SCHEMA)
     pairs = coview.co_viewed_pairs(df, "video", 3)
