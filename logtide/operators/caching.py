@@ -19,6 +19,8 @@ from logtide import config
 from logtide.functions.timefmt import exact_second
 from logtide.session import written_once
 
+#: So many requests at a time are held as Python numbers, which take several times their place in a column.
+AT_ONCE = 10_000
 SERVED = "cache_size int, requests bigint, hits bigint, saved_bytes bigint"
 
 
@@ -60,21 +62,24 @@ def _serve(sizes: list[int]):
     def run(requests: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         requests = requests.sort_values(["second", "cms_id"])
         recent = held.sort_values(["second", "cms_id"])["cms_id"].tolist()
-        columns = [requests[c].tolist() for c in ("cms_id", "requests", "bytes", "first_bytes")]
+        count, served_bytes = int(requests["requests"].sum()), int(requests["bytes"].sum())
+        videos, first_bytes = requests["cms_id"].to_numpy(), requests["first_bytes"].to_numpy()
+        del requests
         out = []
         for size in sizes:
             cache = OrderedDict.fromkeys(recent[-size:])
             misses = missed_bytes = 0
-            for video, _, _, first_bytes in zip(*columns):
-                if video in cache:
-                    cache.move_to_end(video)
-                    continue
-                misses, missed_bytes = misses + 1, missed_bytes + first_bytes
-                cache[video] = None
-                if len(cache) > size:
-                    cache.popitem(last=False)
-            total = sum(columns[1])
-            out.append((size, total, total - misses, sum(columns[2]) - missed_bytes))
+            for at in range(0, len(videos), AT_ONCE):
+                part = slice(at, at + AT_ONCE)
+                for video, traffic in zip(videos[part].tolist(), first_bytes[part].tolist()):
+                    if video in cache:
+                        cache.move_to_end(video)
+                        continue
+                    misses, missed_bytes = misses + 1, missed_bytes + traffic
+                    cache[video] = None
+                    if len(cache) > size:
+                        cache.popitem(last=False)
+            out.append((size, count, count - misses, served_bytes - missed_bytes))
         return pd.DataFrame(out, columns=["cache_size", "requests", "hits", "saved_bytes"])
     return run
 

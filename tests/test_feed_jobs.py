@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
 from logtide import jobs
@@ -109,6 +111,18 @@ def test_cache_rates_equal_one_cache_serving_all_requests(spark, n, chunk_rows):
     assert {tuple(r) for r in found.collect()} == plain_rates(requests, (1, 5, 40, 1000))
 
 
+def test_serving_a_chunk_takes_little_more_than_its_columns():
+    n = 200_000
+    requests = pd.DataFrame({"second": range(n), "cms_id": [i * i % 5003 for i in range(n)], "requests": 1,
+                             "bytes": range(1000, n + 1000), "first_bytes": range(1000, n + 1000)})
+    columns = requests.memory_usage(index=False).sum()
+    tracemalloc.start()
+    served = caching._serve([10, 100])(requests, requests.iloc[:0])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert served["requests"].tolist() == [n, n] and most < 3 * columns
+
+
 def plain_templates(urls, most):
     out = {}
 
