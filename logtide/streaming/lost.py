@@ -40,8 +40,8 @@ def match_feeds(sent: DataFrame, received: DataFrame, folder: str, checkpoint: s
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         now = int(time.time())
         before = state_before(batch.sparkSession, f"{folder}/waiting", WAITING, batch_id)
-        counts = _summed(_summed(batch, F.lit(now).cast("bigint").alias("seen")).unionByName(before),
-                         F.max("seen").alias("seen")).persist()
+        arrived = batch.withColumn("seen", F.lit(now).cast("bigint"))
+        counts = _summed(arrived.unionByName(before), F.max("seen").alias("seen")).persist()
         leaves = (F.col("sent") == F.col("received")) | (F.col("seen") + wait_seconds < now)
         counts.where(leaves).drop("seen").write.mode("overwrite").parquet(f"{folder}/settled/batch_id={batch_id}")
         write_state(counts.where(~leaves), f"{folder}/waiting", batch_id)
